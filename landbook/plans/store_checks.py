@@ -74,7 +74,7 @@ def rebuild_counters_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_integrity_check_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stored properties breaking a store rule, one row per ID and issue."""
-    ps = with_stored_key(tables.property_store(spark, folder))
+    ps = tables.property_store(spark, folder)
     key = F.struct(*KEY)
     rows = ps.groupBy(*S.PROPERTY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     rows = with_stored_key(rows)
@@ -144,19 +144,30 @@ def refresh_property_attributes_job(spark: SparkSession, folder: str) -> DataFra
     latest = monthly.groupBy(*KEY).agg(
         F.max_by(F.struct("postcode", "town_city", "district", "county"), recency()).alias("new")
     )
-    keyed = with_stored_key(ps)
+    # Stored address parts are returned unchanged (NULL stays NULL); the key
+    # columns are added beside them under different names first.
+    kept = ps.select(*[F.col(c).alias(f"stored_{c}") for c in S.PROPERTY_COLUMNS])
+    keyed = kept.select(
+        "*",
+        *[
+            F.coalesce(F.col(f"stored_{c}"), F.lit("")).alias(k)
+            for c, k in [("PAON", "paon"), ("SAON", "saon"), ("Street", "street"), ("Locality", "locality")]
+        ],
+        outward_code("stored_Postcode").alias("outcode"),
+    )
     j = keyed.join(latest, KEY, "left")
     upd = F.col("new").isNotNull()
+
+    def pick(new: str, old: str) -> F.Column:
+        return F.when(upd, F.col(f"new.{new}")).otherwise(F.col(f"stored_{old}")).alias(old)
+
     out = j.select(
-        "PropertyID",
-        F.when(upd, F.col("new.postcode")).otherwise(F.col("Postcode")).alias("Postcode"),
-        "PAON",
-        "SAON",
-        "Street",
-        "Locality",
-        F.when(upd, F.col("new.town_city")).otherwise(F.col("TownCity")).alias("TownCity"),
-        F.when(upd, F.col("new.district")).otherwise(F.col("District")).alias("District"),
-        F.when(upd, F.col("new.county")).otherwise(F.col("County")).alias("County"),
+        F.col("stored_PropertyID").alias("PropertyID"),
+        pick("postcode", "Postcode"),
+        *[F.col(f"stored_{c}").alias(c) for c in ["PAON", "SAON", "Street", "Locality"]],
+        pick("town_city", "TownCity"),
+        pick("district", "District"),
+        pick("county", "County"),
         upd.alias("updated"),
     )
     root = run_dir(spark, "refresh_property_attributes")

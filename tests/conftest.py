@@ -56,6 +56,8 @@ def duck(folder: str, sql: str):
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, float):
         return round(v, 6) if not math.isnan(v) else "nan"
     if isinstance(v, (list, tuple)):
@@ -68,7 +70,7 @@ def _norm(v):
 def rows_of(df):
     out = []
     for r in df.collect():
-        out.append(tuple(_norm(v.asDict() if hasattr(v, "asDict") else v) for v in r))
+        out.append(tuple(_norm(v) for v in r))
     return out
 
 
