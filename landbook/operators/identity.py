@@ -21,8 +21,6 @@ Catalyst with partial aggregation; the numbering is skew-safe
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -160,21 +158,22 @@ def counter_snapshots(counters: DataFrame, numbered: DataFrame, batches: list[st
     """Full counters snapshot after each batch, with a ``batch`` column.
 
     A snapshot holds every outward code: untouched codes carry over, touched
-    ones hold the highest number issued so far.  ``batches`` is the short
-    list of batch ids of one run.
+    ones hold the highest number issued so far.  Each base counter and each
+    batch's highest issued number is copied to its own and every later
+    batch of the run (``batches`` is the short list of batch ids), then one
+    aggregate takes the maximum per (outcode, batch).
     """
-    base = counters.select("outcode", "last_seq")
-    issued = numbered.groupBy("outcode", "batch").agg(F.max("seq").alias("last_seq"))
-    snaps = []
-    for b in batches:
-        upto = issued.where(F.col("batch") <= b).select("outcode", "last_seq")
-        snaps.append(
-            base.unionByName(upto)
-            .groupBy("outcode")
-            .agg(F.max("last_seq").alias("last_seq"))
-            .withColumn("batch", F.lit(b))
-        )
-    return reduce(DataFrame.unionByName, snaps)
+    run = F.array(*[F.lit(b) for b in batches])
+    base = counters.select("outcode", "last_seq", F.lit(batches[0]).alias("from_batch"))
+    issued = numbered.groupBy("outcode", F.col("batch").alias("from_batch")).agg(
+        F.max("seq").alias("last_seq")
+    )
+    spread = base.unionByName(issued).select(
+        "outcode",
+        "last_seq",
+        F.explode(F.filter(run, lambda b: b >= F.col("from_batch"))).alias("batch"),
+    )
+    return spread.groupBy("outcode", "batch").agg(F.max("last_seq").alias("last_seq"))
 
 
 def transactions_with_ids(sales: DataFrame, key_ids: DataFrame) -> DataFrame:

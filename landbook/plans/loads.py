@@ -82,14 +82,19 @@ def load_batches(
     sales: DataFrame,
     lookup: str = "key",
     rerun_from: str | None = None,
+    batches: list[str] | None = None,
 ) -> list[str]:
     """Load every batch of ``sales`` that the store has not committed.
 
     Batches are resolved against the state committed before the first one
     to load.  ``rerun_from`` reloads that batch and all later ones even if
-    they were committed.  Returns the batch ids loaded.
+    they were committed.  ``batches`` names the batch ids when the caller
+    knows them; otherwise they are read from ``sales`` (one small distinct
+    query: a batch is a month of data).  Returns the batch ids loaded.
     """
-    wanted = sorted(r["batch"] for r in sales.select("batch").distinct().collect())
+    if batches is None:
+        batches = [r["batch"] for r in sales.select("batch").distinct().collect()]
+    wanted = sorted(batches)
     committed = set(store.committed_batches())
     pending = [b for b in wanted if b not in committed]
     if rerun_from is not None:
@@ -119,7 +124,7 @@ def historical_load(
     """Full load of ``history`` into a new store at ``root``."""
     opts = opts or LoadOptions()
     store = PropertyStore(spark, root)
-    load_batches(store, prepare_sales(history, opts, batch=HISTORY_BATCH))
+    load_batches(store, prepare_sales(history, opts, batch=HISTORY_BATCH), batches=[HISTORY_BATCH])
     return store
 
 

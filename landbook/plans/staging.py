@@ -146,7 +146,7 @@ def load_from_staged(spark: SparkSession, staged: DataFrame, store, root: str, d
     rejected.write.mode("overwrite").parquet(f"{root}/rejected")
     if drop_short_outcode:
         sales = sales.where(has_usable_outcode())
-    load_batches(store, sales)
+    load_batches(store, sales, batches=[STAGED_BATCH])
     return loaded_transactions(store, batch_month=False)
 
 
