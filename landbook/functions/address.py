@@ -45,10 +45,11 @@ def with_property_key(df: DataFrame) -> DataFrame:
     """Add the cleaned key parts and cleaned town to a price-paid frame.
 
     ``paon``, ``saon``, ``street``, ``locality`` and ``town_city`` are
-    replaced by their comma-free versions, ``postcode`` becomes '' when
-    missing, and ``outcode`` is added.
+    replaced by their comma-free versions (those present), ``postcode``
+    becomes '' when missing, and ``outcode`` is added.
     """
-    cleaned = {c: without_commas(c) for c in COMMA_FREE}
+    present = set(df.columns)
+    cleaned = {c: without_commas(c) for c in COMMA_FREE if c in present}
     cleaned["postcode"] = text("postcode")
     cleaned["outcode"] = outward_code("postcode")
     return df.withColumns(cleaned)

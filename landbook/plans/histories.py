@@ -22,10 +22,13 @@ from landbook.sources import tables
 ORDER = ["date_of_transfer", "transaction_id"]
 
 
-def keyed_sales(spark: SparkSession, folder: str, distinct: bool = True) -> DataFrame:
+ADDRESS = ["paon", "saon", "street", "locality", "postcode", "date_of_transfer"]
+
+
+def keyed_sales(spark: SparkSession, folder: str, *extra: str, distinct: bool = True) -> DataFrame:
+    """Sales with their address key and ``extra`` columns, copies once."""
     pp = tables.price_paid(spark, folder)
-    if distinct:
-        pp = distinct_sales(pp)
+    pp = distinct_sales(pp, *ADDRESS, *extra) if distinct else pp
     return with_property_key(pp)
 
 
@@ -40,7 +43,7 @@ def sale_pairs(sales: DataFrame, carry: list[str]) -> DataFrame:
 
 def repeat_sales_pairs_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every consecutive pair of sales of a property, with time and price ratio."""
-    pairs = sale_pairs(keyed_sales(spark, folder), ["price"])
+    pairs = sale_pairs(keyed_sales(spark, folder, "price"), ["price"])
     return pairs.select(
         *KEY,
         "prev_transaction_id",
@@ -56,7 +59,7 @@ def repeat_sales_pairs_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def flip_detection_job(spark: SparkSession, folder: str) -> DataFrame:
     """Resales within 365 days at a gain of at least twenty percent."""
-    pairs = sale_pairs(keyed_sales(spark, folder), ["price"])
+    pairs = sale_pairs(keyed_sales(spark, folder, "price"), ["price"])
     flips = pairs.where((F.col("days_between") <= 365) & (F.col("price") >= F.col("prev_price") * 1.2))
     return flips.select(
         *KEY,
@@ -73,7 +76,7 @@ def flip_detection_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def holding_period_by_type_job(spark: SparkSession, folder: str) -> DataFrame:
     """Days between consecutive sales, by the later sale's property type."""
-    pairs = sale_pairs(keyed_sales(spark, folder), ["property_type"])
+    pairs = sale_pairs(keyed_sales(spark, folder, "property_type"), ["property_type"])
     med = exact_median(pairs, ["property_type"], "days_between", "median_days")
     avg = pairs.groupBy("property_type").agg(F.avg("days_between").alias("avg_days"))
     return med.join(avg, "property_type").select(
@@ -83,7 +86,7 @@ def holding_period_by_type_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def property_sale_history_job(spark: SparkSession, folder: str) -> DataFrame:
     """All sales of each property in date order."""
-    sales = keyed_sales(spark, folder)
+    sales = keyed_sales(spark, folder, "price")
     sale = F.struct("date_of_transfer", "transaction_id", "price")
     return sales.groupBy(*KEY).agg(
         F.count_distinct("transaction_id").alias("n_sales"),
@@ -95,7 +98,7 @@ def property_sale_history_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_sale_per_property_job(spark: SparkSession, folder: str) -> DataFrame:
     """The most recent sale of every property."""
-    sales = keyed_sales(spark, folder)
+    sales = keyed_sales(spark, folder, "price", "property_type")
     latest = F.max_by(
         F.struct("transaction_id", "date_of_transfer", "price", "postcode", "property_type"), recency()
     )
@@ -106,7 +109,7 @@ def latest_sale_per_property_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def property_type_conflicts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Properties whose sales disagree on the property type."""
-    sales = keyed_sales(spark, folder)
+    sales = keyed_sales(spark, folder, "property_type")
     g = sales.groupBy(*KEY).agg(
         F.array_sort(F.collect_set("property_type")).alias("types"),
         F.count_distinct("transaction_id").alias("n_sales"),

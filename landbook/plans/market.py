@@ -22,7 +22,8 @@ BASE_YEAR = "1995"
 
 def index_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Consecutive category A sales (price at least 10000) in different years."""
-    sales = with_property_key(standard_sales(spark, folder).where(F.col("price") >= 10000)).where(
+    cols = ["paon", "saon", "street", "locality", "postcode", "date_of_transfer", "district", "price"]
+    sales = with_property_key(standard_sales(spark, folder, *cols).where(F.col("price") >= 10000)).where(
         has_usable_outcode()
     )
     pairs = sale_pairs(sales, ["price", "district"])

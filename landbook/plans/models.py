@@ -56,7 +56,8 @@ def price_model_hedonic_job(spark: SparkSession, folder: str) -> DataFrame:
     months; the model is fitted on 2018-2022 category A sales and applied to
     every added monthly sale.
     """
-    train = standard_sales(spark, folder).where(
+    cols = ["property_type", "old_new", "duration", "postcode", "district", "date_of_transfer", "price"]
+    train = standard_sales(spark, folder, *cols).where(
         year_of().between("2018", "2022") & (F.col("price") >= 10000)
     )
     train = _hedonic_frame(train).withColumn("label", F.log("price"))
@@ -98,7 +99,8 @@ def property_type_from_address_job(spark: SparkSession, folder: str) -> DataFram
     historical sale; other addresses are classified by a multinomial
     logistic regression over hashed address words and the outward code.
     """
-    hist = with_property_key(distinct_sales(tables.price_paid(spark, folder)))
+    address = ["paon", "saon", "street", "locality", "postcode", "date_of_transfer", "property_type"]
+    hist = with_property_key(distinct_sales(tables.price_paid(spark, folder), *address))
     known = hist.groupBy(*KEY).agg(F.max_by("property_type", recency()).alias("known_type"))
     labels = F.array(*[F.lit(t) for t in PROPERTY_TYPES])
     train = _address_tokens(hist).withColumn("label", F.array_position(labels, F.col("property_type")) - 1)
@@ -126,7 +128,9 @@ def outcode_price_clusters_job(spark: SparkSession, folder: str, k: int = 5, see
     median from 2008-2012 to 2018-2022, and the share of each property type;
     standardised, then k-means.
     """
-    sales = standard_sales(spark, folder).withColumn("outcode", outward_code("postcode")).where(
+    sales = standard_sales(
+        spark, folder, "postcode", "date_of_transfer", "property_type", "price"
+    ).withColumn("outcode", outward_code("postcode")).where(
         F.length("outcode") >= 2
     )
     y = year_of()
@@ -202,7 +206,7 @@ def price_forecast_by_district_job(spark: SparkSession, folder: str) -> DataFram
     """
     from landbook.plans.prices import median_price_by_district_month
 
-    med = median_price_by_district_month(standard_sales(spark, folder))
+    med = median_price_by_district_month(standard_sales(spark, folder, "district", "date_of_transfer", "price"))
     series = med.select("district", month_index(F.col("month")).alias("m"), F.col("n_sales").alias("n"), "median_price")
     out = series.groupBy("district").applyInPandas(_forecast_district, FORECAST_SCHEMA)
     return out.select(
@@ -221,7 +225,8 @@ def sale_anomaly_scores_job(spark: SparkSession, folder: str) -> DataFrame:
     the log change from the property's previous sale against the median
     change of the district over the same years.  The score is the larger.
     """
-    sales = with_property_key(distinct_sales(tables.price_paid(spark, folder))).withColumns(
+    cols = ["paon", "saon", "street", "locality", "postcode", "date_of_transfer", "district", "property_type", "price"]
+    sales = with_property_key(distinct_sales(tables.price_paid(spark, folder), *cols)).withColumns(
         {"year": year_of(), "lp": F.log(F.greatest(F.col("price"), F.lit(1)))}
     )
     grp = ["outcode", "property_type", "year"]

@@ -12,20 +12,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landbook.functions.address import outward_code, text, without_commas
+from landbook.functions.address import outward_code, without_commas
 from landbook.functions.stats import exact_median, month_index, month_of, month_text, year_of
 from landbook.sources import tables
 
 
-def distinct_sales(df: DataFrame) -> DataFrame:
-    """Each distinct row once (all columns, NULLs equal)."""
-    return df.dropDuplicates()
+def distinct_sales(df: DataFrame, *cols: str) -> DataFrame:
+    """Each distinct sale once, carrying only ``cols`` (all columns if none).
 
+    The history promises that rows with equal transaction ids are copies, so
+    a distinct over the transaction id and the needed columns keeps exactly
+    one row per distinct record while shuffling only those columns, instead
+    of every column of the table.
+    """
+    if not cols:
+        return df.dropDuplicates()
+    keep = ["transaction_id", *[c for c in cols if c != "transaction_id"]]
+    return df.select(*keep).distinct()
 
-def standard_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct standard-price (category A) sales."""
-    pp = tables.price_paid(spark, folder)
-    return distinct_sales(pp).where(F.col("ppd_category_type") == "A")
+
+def standard_sales(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
+    """Distinct standard-price (category A) sales with ``cols``.
+
+    The category filter runs before the distinct (copies agree on it), so it
+    is pushed to the Parquet scan.
+    """
+    pp = tables.price_paid(spark, folder).where(F.col("ppd_category_type") == "A")
+    return distinct_sales(pp, *cols)
 
 
 def median_price_by_district_month(sales: DataFrame) -> DataFrame:
@@ -37,12 +50,12 @@ def median_price_by_district_month(sales: DataFrame) -> DataFrame:
 
 def median_price_by_district_month_job(spark: SparkSession, folder: str) -> DataFrame:
     """Exact median price per district and month, category A sales."""
-    return median_price_by_district_month(standard_sales(spark, folder))
+    return median_price_by_district_month(standard_sales(spark, folder, "district", "date_of_transfer", "price"))
 
 
 def price_to_district_median_ratio_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each category A sale's price over its district-month median."""
-    sales = standard_sales(spark, folder).withColumn("month", month_of())
+    sales = standard_sales(spark, folder, "district", "date_of_transfer", "price").withColumn("month", month_of())
     medians = exact_median(sales, ["district", "month"], "price", "district_month_median").drop("n")
     return sales.join(medians, ["district", "month"]).select(
         "transaction_id",
@@ -62,7 +75,9 @@ def rolling_12m_median_by_district_job(spark: SparkSession, folder: str) -> Data
     months in which the district sold something.  The copy multiplies the
     counted rows, not the sales, by twelve.
     """
-    sales = standard_sales(spark, folder).withColumn("m", month_index(month_of()))
+    sales = standard_sales(spark, folder, "district", "date_of_transfer", "price").withColumn(
+        "m", month_index(month_of())
+    )
     counted = sales.groupBy("district", "m", "price").agg(F.count(F.lit(1)).alias("freq"))
     targets = sales.select("district", F.col("m").alias("target")).distinct()
     spread = counted.withColumn("target", F.explode(F.sequence(F.col("m"), F.col("m") + 11)))
@@ -75,7 +90,9 @@ def rolling_12m_median_by_district_job(spark: SparkSession, folder: str) -> Data
 
 def street_price_rank_job(spark: SparkSession, folder: str) -> DataFrame:
     """Streets of each outward code ranked by median price, 2018-2022."""
-    sales = standard_sales(spark, folder).where(year_of().between("2018", "2022"))
+    sales = standard_sales(spark, folder, "street", "postcode", "date_of_transfer", "price").where(
+        year_of().between("2018", "2022")
+    )
     sales = sales.select(
         without_commas("street").alias("street"),
         outward_code("postcode").alias("outcode"),
@@ -91,7 +108,7 @@ def street_price_rank_job(spark: SparkSession, folder: str) -> DataFrame:
 def yoy_price_change_by_district_job(spark: SparkSession, folder: str) -> DataFrame:
     """Average price per district and year against the year before."""
     yearly = (
-        standard_sales(spark, folder)
+        standard_sales(spark, folder, "district", "date_of_transfer", "price")
         .groupBy("district", year_of().alias("year"))
         .agg(F.count(F.lit(1)).alias("n_sales"), F.avg("price").alias("avg_price"))
     )
@@ -112,7 +129,7 @@ def yoy_price_change_by_district_job(spark: SparkSession, folder: str) -> DataFr
 
 def new_build_premium_job(spark: SparkSession, folder: str) -> DataFrame:
     """New-build against existing prices per district, year and type."""
-    sales = standard_sales(spark, folder)
+    sales = standard_sales(spark, folder, "district", "date_of_transfer", "property_type", "old_new", "price")
     new, old = F.col("old_new") == "Y", F.col("old_new") == "N"
     g = sales.groupBy("district", year_of().alias("year"), "property_type").agg(
         F.count(F.when(new, 1)).alias("n_new"),
@@ -127,7 +144,8 @@ def new_build_premium_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def district_year_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     """Count and price statistics per district, year and category."""
-    sales = distinct_sales(tables.price_paid(spark, folder))
+    pp = tables.price_paid(spark, folder)
+    sales = distinct_sales(pp, "district", "date_of_transfer", "ppd_category_type", "price")
     return sales.groupBy("district", year_of().alias("year"), "ppd_category_type").agg(
         F.count(F.lit(1)).alias("n_sales"),
         F.sum("price").alias("total_price"),
@@ -157,7 +175,7 @@ def price_band(price: str = "price") -> F.Column:
 
 def price_band_histogram_job(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each district-year's category A sales in each price band."""
-    sales = standard_sales(spark, folder)
+    sales = standard_sales(spark, folder, "district", "date_of_transfer", "price")
     counts = sales.groupBy("district", year_of().alias("year"), price_band().alias("band")).agg(
         F.count(F.lit(1)).alias("n_sales")
     )
@@ -167,7 +185,7 @@ def price_band_histogram_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def ppd_category_share_job(spark: SparkSession, folder: str) -> DataFrame:
     """Share of category B sales per district and year."""
-    sales = distinct_sales(tables.price_paid(spark, folder))
+    sales = distinct_sales(tables.price_paid(spark, folder), "district", "date_of_transfer", "ppd_category_type")
     g = sales.groupBy("district", year_of().alias("year")).agg(
         F.count(F.lit(1)).alias("n_sales"),
         F.count(F.when(F.col("ppd_category_type") == "B", 1)).alias("n_category_b"),
@@ -177,7 +195,7 @@ def ppd_category_share_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def leasehold_share_job(spark: SparkSession, folder: str) -> DataFrame:
     """Share of leasehold sales per district, year and property type."""
-    sales = distinct_sales(tables.price_paid(spark, folder))
+    sales = distinct_sales(tables.price_paid(spark, folder), "district", "date_of_transfer", "property_type", "duration")
     g = sales.groupBy("district", year_of().alias("year"), "property_type").agg(
         F.count(F.lit(1)).alias("n_sales"),
         F.count(F.when(F.col("duration") == "L", 1)).alias("n_leasehold"),
@@ -187,7 +205,8 @@ def leasehold_share_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_cube_job(spark: SparkSession, folder: str) -> DataFrame:
     """Count and value for every subset of district, type, new-build, tenure."""
-    sales = distinct_sales(tables.price_paid(spark, folder))
+    pp = tables.price_paid(spark, folder)
+    sales = distinct_sales(pp, "district", "property_type", "old_new", "duration", "price")
     return sales.cube("district", "property_type", "old_new", "duration").agg(
         F.count(F.lit(1)).alias("n_sales"), F.sum("price").alias("total_price")
     )
@@ -195,7 +214,7 @@ def sales_cube_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_outliers_job(spark: SparkSession, folder: str) -> DataFrame:
     """Sales priced below a quarter or above four times their group median."""
-    sales = standard_sales(spark, folder).select(
+    sales = standard_sales(spark, folder, "postcode", "property_type", "date_of_transfer", "price").select(
         "transaction_id",
         outward_code("postcode").alias("outcode"),
         "property_type",
@@ -214,7 +233,7 @@ def price_outliers_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_streets_by_sales_job(spark: SparkSession, folder: str) -> DataFrame:
     """Ten streets of each district with the most sales."""
-    sales = distinct_sales(tables.price_paid(spark, folder)).select(
+    sales = distinct_sales(tables.price_paid(spark, folder), "district", "street", "postcode").select(
         "district", without_commas("street").alias("street"), outward_code("postcode").alias("outcode")
     ).where(F.col("street") != "")
     counts = sales.groupBy("district", "street", "outcode").agg(F.count(F.lit(1)).alias("n_sales"))
@@ -235,7 +254,7 @@ def approx_price_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
     ``percentile_approx`` keeps a bounded quantile summary per group; with
     accuracy 10000 the rank error is at most n/10000.
     """
-    sales = standard_sales(spark, folder)
+    sales = standard_sales(spark, folder, "district", "date_of_transfer", "price")
     qs = F.percentile_approx("price", [0.10, 0.25, 0.50, 0.75, 0.90], 10000)
     g = sales.groupBy("district", year_of().alias("year")).agg(
         F.count(F.lit(1)).alias("n_sales"), qs.alias("q")
@@ -250,7 +269,7 @@ def approx_price_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_median_by_outcode_month_job(spark: SparkSession, folder: str) -> DataFrame:
     """Sketch-based median price per outward code and month."""
-    sales = standard_sales(spark, folder)
+    sales = standard_sales(spark, folder, "postcode", "date_of_transfer", "price")
     return sales.groupBy(outward_code("postcode").alias("outcode"), month_of().alias("month")).agg(
         F.count(F.lit(1)).alias("n_sales"),
         F.percentile_approx("price", 0.5, 10000).alias("approx_median"),
@@ -264,7 +283,7 @@ def approx_top_streets_job(spark: SparkSession, folder: str) -> DataFrame:
     the shuffle, so the shuffled volume is bounded by the number of streets
     per task, and the per-district top ten is taken over those counts.
     """
-    sales = distinct_sales(tables.price_paid(spark, folder)).select(
+    sales = distinct_sales(tables.price_paid(spark, folder), "district", "street", "postcode").select(
         "district", without_commas("street").alias("street"), outward_code("postcode").alias("outcode")
     ).where(F.col("street") != "")
     counts = sales.groupBy("district", "street", "outcode").agg(F.count(F.lit(1)).alias("n_sales_est"))
@@ -297,11 +316,9 @@ def stratified_sample_by_district_job(spark: SparkSession, folder: str, fraction
     """Each distinct sale kept with probability ``fraction``, in every district.
 
     The draw is a hash of the transaction id and the seed, so it is the same
-    on every run and does not depend on partitioning.
+    on every run and does not depend on partitioning; copies share their id
+    and so their draw, which lets the sample be taken before the distinct.
     """
-    sales = distinct_sales(tables.price_paid(spark, folder))
     u = F.pmod(F.xxhash64(F.col("transaction_id"), F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
-    return sales.where(u < fraction)
-
+    return distinct_sales(tables.price_paid(spark, folder).where(u < fraction))
 
-__all__ = ["distinct_sales", "text"]
