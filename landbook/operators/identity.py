@@ -32,6 +32,7 @@ from landbook.functions.address import (
     recency,
     with_stored_key,
 )
+from landbook.operators.joins import broadcast_if_small
 from landbook.operators.numbering import number_within
 from landbook.session import checkpointed
 
@@ -120,7 +121,7 @@ def resolve_batches(
         ["outcode"],
         ["batch", "first_date", "paon", "saon", "street", "locality"],
     )
-    base = counters.select("outcode", F.col("last_seq").alias("_base"))
+    base = broadcast_if_small(counters.select("outcode", F.col("last_seq").alias("_base")))
     numbered = (
         numbered.join(base, "outcode", "left")
         .withColumn("seq", F.coalesce("_base", F.lit(0)) + F.col("rn"))
