@@ -36,6 +36,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "monthly_load_keep_missing_postcode": loads.monthly_load_keep_missing_postcode_job,
     "monthly_load_postcode_lookup": loads.monthly_load_postcode_lookup_job,
     "history_then_months": loads.history_then_months_job,
+    "historical_load_counters": loads.historical_load_counters_job,
+    "monthly_load_counters": loads.monthly_load_counters_job,
     "monthly_stage": staging.monthly_stage_job,
     "monthly_from_staged": staging.monthly_from_staged_job,
     "split_property_key": staging.split_property_key_job,

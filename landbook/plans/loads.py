@@ -217,6 +217,23 @@ def monthly_load_postcode_lookup_job(spark: SparkSession, folder: str) -> DataFr
     return _monthly_job(spark, folder, "monthly_load_postcode_lookup", LoadOptions(lookup="postcode"))
 
 
+def historical_load_counters_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Counters saved by the district's full load: highest number per outward code."""
+    store = _history_job(spark, folder, "historical_load_counters", LoadOptions())
+    return store.committed_output("counters").select("outcode", "last_seq")
+
+
+def monthly_load_counters_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Counter snapshots saved after each monthly batch of the district.
+
+    Every snapshot holds every outward code known so far, so a load can
+    restart from any committed batch.
+    """
+    store = _seeded_store(spark, folder, "monthly_load_counters")
+    monthly_load(store, tables.pp_monthly(spark, folder), LoadOptions())
+    return store.committed_output("counters").select(F.col("batch").alias("batch_month"), "outcode", "last_seq")
+
+
 def history_then_months_job(spark: SparkSession, folder: str) -> DataFrame:
     """History of the district, then every monthly batch; final properties."""
     store = _history_job(spark, folder, "history_then_months", LoadOptions())

@@ -114,3 +114,17 @@ def test_rerun_of_a_batch_replaces_its_output(spark, scratch_dir):
     assert_same_rows(rows_of(loads.loaded_transactions(store)), first)
     # loading again with everything committed changes nothing
     assert loads.monthly_load(store, monthly) == []
+
+
+@pytest.mark.parametrize("folder", [sf_dir("sf0.001"), odd_dir()])
+def test_monthly_counter_snapshots_match_sequential_model(spark, folder):
+    stored = _pandas_rows(folder, "property_store")
+    base = {r["outcode"]: r["last_seq"] for r in _pandas_rows(folder, "id_counters")}
+    batches = _monthly_batches(folder)
+    expected = []
+    for i in range(len(batches)):
+        _, _, after = run_loads(batches[: i + 1], stored, base)
+        kept_any = any(len((r["postcode"] or "").split(" ")[0]) >= 2 for r in batches[i][1])
+        if kept_any:
+            expected += [(batches[i][0], code, n) for code, n in after.items()]
+    assert_same_rows(rows_of(loads.monthly_load_counters_job(spark, folder)), expected)
