@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landbook.functions.address import KEY, has_usable_outcode, recency, text, with_property_key
+from landbook.functions.address import KEY, recency, text, with_property_key
 from landbook.functions.stats import day_of, exact_median
 from landbook.operators.numbering import number_within
 from landbook.operators.pairs import consecutive_pairs
@@ -189,5 +189,3 @@ def property_postcode_history_job(spark: SparkSession, folder: str) -> DataFrame
         )
     )
 
-
-__all__ = ["has_usable_outcode"]

@@ -26,7 +26,6 @@ from landbook.functions.address import (
 )
 from landbook.plans.loads import (
     DISTRICT,
-    LoadOptions,
     _seeded_store,
     load_batches,
     loaded_transactions,
@@ -242,5 +241,3 @@ def split_mixed_records_job(spark: SparkSession, folder: str) -> DataFrame:
         "Tran_uid",
     )
 
-
-__all__ = ["LoadOptions", "stage_monthly", "load_from_staged"]

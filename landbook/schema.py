@@ -6,8 +6,6 @@ layout drifts fails at the scan instead of silently changing types.
 
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
-    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -128,9 +126,7 @@ SALE_STRUCT = ArrayType(
 )
 
 __all__ = [
-    "BooleanType",
     "COUNTERS",
-    "IntegerType",
     "LOADED_TRANSACTION_COLUMNS",
     "PP_LINES",
     "PP_MONTHLY",

@@ -15,7 +15,6 @@ import pyarrow.parquet as pq
 from conftest import assert_same_rows, rows_of
 from sequential_model import run_loads
 
-from landbook.functions.address import KEY
 
 
 def _pandas_rows(folder, name):
