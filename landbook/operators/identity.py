@@ -64,7 +64,9 @@ def stored_key_ids(stored_properties: DataFrame) -> DataFrame:
     return with_stored_key(stored_properties).select(*KEY, "PropertyID", "Postcode")
 
 
-def stored_candidates(stored_properties: DataFrame, sales: DataFrame, lookup: str) -> tuple[DataFrame, list[str]]:
+def stored_candidates(
+    stored_properties: DataFrame, sales: DataFrame, lookup: str, batch_keys: DataFrame | None = None
+) -> tuple[DataFrame, list[str]]:
     """Stored IDs a sale may match, and the columns to join them on.
 
     ``lookup="key"`` matches on the address key alone.  ``lookup="postcode"``
@@ -73,7 +75,14 @@ def stored_candidates(stored_properties: DataFrame, sales: DataFrame, lookup: st
     """
     keyed = stored_key_ids(stored_properties)
     if lookup == "key":
-        return best_stored_ids(keyed, KEY), KEY
+        # Semi-join reduction: only stored rows whose key occurs among the
+        # sales are grouped, so a monthly run does not shuffle the whole
+        # store; the distinct batch keys are small and adaptive execution
+        # broadcasts them once their size is measured.
+        if batch_keys is None:
+            batch_keys = sales.select(*KEY)
+        batch_keys = batch_keys.select(*KEY).distinct()
+        return best_stored_ids(keyed.join(batch_keys, KEY, "left_semi"), KEY), KEY
     if lookup != "postcode":
         raise ValueError(f"lookup must be 'key' or 'postcode', not {lookup!r}")
     batch_postcodes = (
@@ -107,7 +116,7 @@ def resolve_batches(
       from which counters are advanced.
     """
     summary = checkpointed(key_batch_summary(sales))
-    candidates, on = stored_candidates(stored_properties, sales, lookup)
+    candidates, on = stored_candidates(stored_properties, sales, lookup, batch_keys=summary)
     kb = summary.join(candidates, on, "left")
 
     first_new = (
