@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from landbook.functions.address import outward_code, without_commas
 from landbook.functions.stats import exact_median, month_index, month_of, month_text, year_of
+from landbook.operators.topk import top_k_within
 from landbook.sources import tables
 
 
@@ -237,12 +238,9 @@ def top_streets_by_sales_job(spark: SparkSession, folder: str) -> DataFrame:
         "district", without_commas("street").alias("street"), outward_code("postcode").alias("outcode")
     ).where(F.col("street") != "")
     counts = sales.groupBy("district", "street", "outcode").agg(F.count(F.lit(1)).alias("n_sales"))
-    order = Window.partitionBy("district").orderBy(F.desc("n_sales"), "street", "outcode")
-    return (
-        counts.withColumn("rank", F.row_number().over(order).cast("int"))
-        .where(F.col("rank") <= 10)
-        .select("district", "rank", "street", "outcode", "n_sales")
-    )
+    order = [F.desc("n_sales"), F.col("street"), F.col("outcode")]
+    top = top_k_within(counts, ["district"], order, 10, ["street", "outcode"])
+    return top.select("district", "rank", "street", "outcode", "n_sales")
 
 
 # -- approximate statistics for national-scale dashboards --------------------
@@ -287,12 +285,9 @@ def approx_top_streets_job(spark: SparkSession, folder: str) -> DataFrame:
         "district", without_commas("street").alias("street"), outward_code("postcode").alias("outcode")
     ).where(F.col("street") != "")
     counts = sales.groupBy("district", "street", "outcode").agg(F.count(F.lit(1)).alias("n_sales_est"))
-    order = Window.partitionBy("district").orderBy(F.desc("n_sales_est"), "street", "outcode")
-    return (
-        counts.withColumn("_r", F.row_number().over(order))
-        .where(F.col("_r") <= 10)
-        .select("district", "street", "outcode", "n_sales_est")
-    )
+    order = [F.desc("n_sales_est"), F.col("street"), F.col("outcode")]
+    top = top_k_within(counts, ["district"], order, 10, ["street", "outcode"])
+    return top.select("district", "street", "outcode", "n_sales_est")
 
 
 def approx_distinct_properties_job(spark: SparkSession, folder: str) -> DataFrame:

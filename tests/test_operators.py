@@ -202,3 +202,16 @@ def test_number_within_is_dense_under_skew(spark, hot_share):
     got = number_within(df, ["g"], ["v"], "rn")
     bad = got.groupBy("g").agg(F.count("*").alias("n"), F.max("rn").alias("m"), F.countDistinct("rn").alias("d"))
     assert bad.where("n != m or n != d").count() == 0
+
+
+def test_top_k_within_equals_window(spark):
+    from landbook.operators.topk import top_k_within
+
+    rnd = random.Random(6)
+    rows = [("HOT" if i % 3 else f"G{i % 7}", f"s{i}", rnd.randint(0, 30)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, s string, n int")
+    order = [F.desc("n"), F.col("s")]
+    got = top_k_within(df, ["g"], order, 10, ["s"], buckets=16).select("g", "s", "n", "rank")
+    w = Window.partitionBy("g").orderBy(*order)
+    want = df.withColumn("rank", F.row_number().over(w)).where("rank <= 10")
+    assert_same_rows(rows_of(got), rows_of(want.select("g", "s", "n", "rank")))
