@@ -182,6 +182,10 @@ def test_line_grammar_matches_reference_scanner(spark):
         "",
         ",".join(["{C}", "", "2023-02-10 00:00"] + good[3:]),
         ",".join(["{D}", "7", ""] + good[3:]),
+        ",".join(["", "7", "2023-02-10 00:00"] + good[3:]),
+        ",".join(good[:7] + ['AB"C'] + good[8:]),
+        ",".join(good[:7] + ['"AB"C'] + good[8:]),
+        ",".join(good[:15] + [""]),
     ]
     df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
     s = csvline.stripped(F.col("line"))
