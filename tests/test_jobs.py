@@ -370,3 +370,33 @@ def test_models_return_one_prediction_per_sale(spark):
     types = models.property_type_from_address_job(spark, folder).collect()
     assert {r[0] for r in types} == {r["transaction_id"] for r in monthly}
     assert {r[1] for r in types} <= set("DSTFO")
+
+
+def test_restarted_feed_neither_skips_nor_repeats(spark, split_feed, scratch_dir):
+    """Files arriving after a stop are picked up once by the restarted stream."""
+    from conftest import assert_same_rows, rows_of
+
+    from landbook.sources import tables
+    from landbook.streaming.feed import DedupedFeed, run_feed
+
+    files = sorted(f for f in os.listdir(split_feed) if f.startswith("pp_monthly-"))
+    arriving = os.path.join(scratch_dir, "feed")
+    os.makedirs(arriving)
+    root = os.path.join(scratch_dir, "state")
+    feed = DedupedFeed(spark, root)
+
+    def absorb(df, epoch):
+        feed.absorb(df, epoch)
+
+    half = len(files) // 2
+    for f in files[:half]:
+        shutil.copy2(os.path.join(split_feed, f), os.path.join(arriving, f))
+    run_feed(spark, tables.monthly_feed_glob(arriving), root, absorb, files_per_trigger=1)
+    first = feed.records().count()
+    for f in files[half:]:
+        shutil.copy2(os.path.join(split_feed, f), os.path.join(arriving, f))
+    run_feed(spark, tables.monthly_feed_glob(arriving), root, absorb, files_per_trigger=1)
+    run_feed(spark, tables.monthly_feed_glob(arriving), root, absorb, files_per_trigger=1)
+    whole = streams.stream_dedupe_transactions_job(spark, sf_dir("sf0.001"))
+    assert 0 < first < whole.count()
+    assert_same_rows(rows_of(feed.records()), rows_of(whole))
