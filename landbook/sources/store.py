@@ -20,7 +20,7 @@ system) sits below all batches and is read in place, never copied.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +56,7 @@ class PropertyStore:
     base_properties: DataFrame | None = None
     base_transactions: DataFrame | None = None
     base_counters: DataFrame | None = None
+    _committed: list[str] | None = field(default=None, init=False, repr=False)
 
     def _path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
@@ -72,13 +73,14 @@ class PropertyStore:
         """Batch ids whose counters snapshot exists, ascending.
 
         The list has one entry per load run (a month, or the history), so
-        collecting it is bounded by time, not by data volume.
+        collecting it is bounded by time, not by data volume.  It is kept
+        until this store commits again (the store has a single writer).
         """
-        counters = self._read_all("counters")
-        if counters is None:
-            return []
-        rows = counters.select("batch").distinct().collect()
-        return sorted(r["batch"] for r in rows)
+        if self._committed is None:
+            counters = self._read_all("counters")
+            rows = [] if counters is None else counters.select("batch").distinct().collect()
+            self._committed = sorted(r["batch"] for r in rows)
+        return list(self._committed)
 
     # -- state as of a point ----------------------------------------------
 
@@ -149,7 +151,9 @@ class PropertyStore:
 
     def commit_counters(self, df: DataFrame) -> None:
         """Write counters snapshots; this is what commits their batches."""
+        self._committed = None
         self._write("counters", df)
+        self._committed = None
 
     def committed_output(self, table: str) -> DataFrame:
         """Rows this store wrote in committed batches (base not included)."""
