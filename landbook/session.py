@@ -8,6 +8,7 @@ again.  Each run of a job gets its own subfolder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +18,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, read from the session.
 
     ``SparkContext.setCheckpointDir`` and the ``spark.checkpoint.dir`` setting
-    both count; the first one found wins.
+    both count; the first one found wins.  A session in local mode runs on
+    one machine, so when neither is set a fresh local folder is taken and
+    set as its checkpoint folder; on a cluster the setting is required.
     """
-    found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not found and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="landbook-"))
+        found = sc.getCheckpointDir()
     if not found:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
@@ -41,4 +46,5 @@ def checkpointed(df: DataFrame) -> DataFrame:
     Used where a plan would otherwise be evaluated twice and must give the
     same rows both times, or where a long iterative lineage must be cut.
     """
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
