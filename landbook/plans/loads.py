@@ -183,7 +183,7 @@ def historical_load_all_regions_job(spark: SparkSession, folder: str) -> DataFra
     return stored_properties(_history_job(spark, folder, "historical_load_all_regions", opts))
 
 
-def _seeded_store(spark: SparkSession, folder: str, job: str) -> PropertyStore:
+def seeded_store(spark: SparkSession, folder: str, job: str) -> PropertyStore:
     """A new store whose base state is the stored tables in ``folder``."""
     return PropertyStore(
         spark,
@@ -195,7 +195,7 @@ def _seeded_store(spark: SparkSession, folder: str, job: str) -> PropertyStore:
 
 
 def _monthly_job(spark: SparkSession, folder: str, job: str, opts: LoadOptions) -> DataFrame:
-    store = _seeded_store(spark, folder, job)
+    store = seeded_store(spark, folder, job)
     monthly_load(store, tables.pp_monthly(spark, folder), opts)
     return loaded_transactions(store)
 
@@ -229,7 +229,7 @@ def monthly_load_counters_job(spark: SparkSession, folder: str) -> DataFrame:
     Every snapshot holds every outward code known so far, so a load can
     restart from any committed batch.
     """
-    store = _seeded_store(spark, folder, "monthly_load_counters")
+    store = seeded_store(spark, folder, "monthly_load_counters")
     monthly_load(store, tables.pp_monthly(spark, folder), LoadOptions())
     return store.committed_output("counters").select(F.col("batch").alias("batch_month"), "outcode", "last_seq")
 

@@ -26,12 +26,13 @@ from landbook.functions.address import (
 )
 from landbook.plans.loads import (
     DISTRICT,
-    _seeded_store,
+    seeded_store,
     load_batches,
     loaded_transactions,
 )
 from landbook.session import run_dir
 from landbook.sources import tables
+from landbook.sources.store import PropertyStore
 
 STAGED_BATCH = "staged"
 
@@ -139,8 +140,13 @@ def staged_sales_frame(staged: DataFrame, batch: str = STAGED_BATCH) -> tuple[Da
     return sales, rejected
 
 
-def load_from_staged(spark: SparkSession, staged: DataFrame, store, root: str, drop_short_outcode: bool = True) -> DataFrame:
-    """Second step of the two-step load; returns the loaded transactions."""
+def load_from_staged(
+    staged: DataFrame, store: PropertyStore, root: str, drop_short_outcode: bool = True
+) -> DataFrame:
+    """Second step of the two-step load; returns the loaded transactions.
+
+    Rejected staged rows are written with their reason under ``root``.
+    """
     sales, rejected = staged_sales_frame(staged)
     rejected.write.mode("overwrite").parquet(f"{root}/rejected")
     if drop_short_outcode:
@@ -162,8 +168,8 @@ def monthly_stage_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_from_staged_job(spark: SparkSession, folder: str) -> DataFrame:
     """Load the staged rows as one batch against the stored state."""
-    store = _seeded_store(spark, folder, "monthly_from_staged")
-    return load_from_staged(spark, tables.staged_sales(spark, folder), store, store.root)
+    store = seeded_store(spark, folder, "monthly_from_staged")
+    return load_from_staged(tables.staged_sales(spark, folder), store, store.root)
 
 
 def split_property_key_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -105,7 +105,7 @@ def test_history_ids_do_not_depend_on_partitioning(spark, scratch_dir):
 def test_rerun_of_a_batch_replaces_its_output(spark, scratch_dir):
     from landbook.sources import tables
 
-    store = loads._seeded_store(spark, sf_dir(), "rerun-test")
+    store = loads.seeded_store(spark, sf_dir(), "rerun-test")
     monthly = tables.pp_monthly(spark, sf_dir())
     loads.monthly_load(store, monthly)
     first = rows_of(loads.loaded_transactions(store))
