@@ -127,3 +127,26 @@ def test_monthly_counter_snapshots_match_sequential_model(spark, folder):
         if kept_any:
             expected += [(batches[i][0], code, n) for code, n in after.items()]
     assert_same_rows(rows_of(loads.monthly_load_counters_job(spark, folder)), expected)
+
+
+def test_month_of_known_properties_adds_none(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from landbook.operators.numbering import number_within
+    from landbook.sources import tables
+
+    assert number_within(spark.createDataFrame([], "g string, v int"), ["g"], ["v"]).count() == 0
+    hist = tables.price_paid(spark, sf_dir())
+    store = loads.historical_load(spark, hist, scratch_dir + "/store")
+    before = store.counters().collect()
+    # a made-up month whose sales are all of properties the history holds
+    month = (
+        hist.where("district = 'KESTRELFORD'")
+        .withColumn("batch_month", F.lit("2023-01"))
+        .withColumn("received_at", F.lit("2023-02-20 10:00:00").cast("timestamp_ntz"))
+    )
+    assert loads.monthly_load(store, month) == ["2023-01"]
+    assert store.committed_output("properties").where("batch = '2023-01'").count() == 0
+    kept = month.where(F.length(F.substring_index(F.coalesce("postcode", F.lit("")), " ", 1)) >= 2)
+    assert loads.loaded_transactions(store).where("batch_month = '2023-01'").count() == kept.count()
+    assert sorted(store.counters().collect()) == sorted(before)
