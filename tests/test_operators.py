@@ -219,3 +219,28 @@ def test_top_k_within_equals_window(spark):
     w = Window.partitionBy("g").orderBy(*order)
     want = df.withColumn("rank", F.row_number().over(w)).where("rank <= 10")
     assert_same_rows(rows_of(got), rows_of(want.select("g", "s", "n", "rank")))
+
+
+def test_read_lines_numbers_split_files(spark, scratch_dir):
+    import os
+
+    from landbook.sources.lines import read_lines
+
+    # made-up file contents for the test: long lines, blank lines, carriage returns
+    files = {
+        "big.csv": [f"line {i}," + "x" * (i % 50) + ("\r" if i % 7 == 0 else "") for i in range(3000)] + [""],
+        "small.csv": ["a", "", "  ", "b\r"],
+    }
+    for name, lines in files.items():
+        with open(os.path.join(scratch_dir, name), "w", newline="") as f:
+            f.write("".join(line + "\n" for line in lines))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        assert spark.read.option("lineSep", "\n").text(scratch_dir).rdd.getNumPartitions() > 2
+        df = read_lines(spark, scratch_dir)
+        got = sorted(tuple(r) for r in df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = sorted((name, i + 1, line) for name, lines in files.items() for i, line in enumerate(lines))
+    assert got == want
