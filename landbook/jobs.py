@@ -90,6 +90,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "match_rate_by_outcode": monthly_reports.match_rate_by_outcode_job,
     "new_properties_by_street": monthly_reports.new_properties_by_street_job,
     "stored_postcode_drift": monthly_reports.stored_postcode_drift_job,
+    "property_id_lookup": monthly_reports.property_id_lookup_job,
     "partitioned_history_export": monthly_reports.partitioned_history_export_job,
     "address_components": addresses.address_components_job,
     "near_duplicate_addresses": addresses.near_duplicate_addresses_job,
