@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from conftest import odd_dir, sf_dir
-from test_operators import _reference_line_class
+from test_operators import _scanner_line_class
 
 from landbook.plans import addresses, market, models, prices, quality, store_checks
 from landbook.streaming import jobs as streams
@@ -258,11 +258,11 @@ def test_stratified_sample_is_bounded_and_repeatable(spark):
 
 
 @pytest.mark.parametrize("folder", FOLDERS, ids=IDS)
-def test_raw_lines_parse_like_reference_scanner(spark, folder):
+def test_raw_lines_parse_like_character_scanner(spark, folder):
     lines = _rows(folder, "pp_lines")
     want_valid, classes = {}, defaultdict(Counter)
     for r in lines:
-        cls, fields = _reference_line_class(r["line"])
+        cls, fields = _scanner_line_class(r["line"])
         classes[r["source_file"]][cls] += 1
         if cls == "valid":
             fields[1] = int(fields[1])

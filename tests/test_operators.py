@@ -118,7 +118,7 @@ def test_repeat_sales_index_matches_lstsq(spark):
     assert got["1995"][0] == 100.0
 
 
-def _reference_line_class(line):
+def _scanner_line_class(line):
     """Character scanner of the line grammar, independent of the regexes."""
     if line.strip() == "":
         return "blank", None
@@ -163,7 +163,7 @@ def _reference_line_class(line):
     return "valid", fields
 
 
-def test_line_grammar_matches_reference_scanner(spark):
+def test_line_grammar_matches_character_scanner(spark):
     # made-up lines for the test, covering both dialects and broken lines
     good = ['"{A}"', '"100"', '"2020-01-01 00:00"', '"AB1 2CD"', '"F"', '"N"', '"L"', '"MILL COURT, 30"',
             '"FLAT 1"', '"THE ""OLD"" ROAD"', '""', '"TOWN\\"', '"D"', '"C"', '"A"', '"A"']
@@ -192,7 +192,7 @@ def test_line_grammar_matches_reference_scanner(spark):
     fields = F.transform(csvline.raw_fields(s), csvline.unquote)
     got = {r["i"]: (r["c"], r["f"]) for r in df.select("i", csvline.line_class(F.col("line")).alias("c"), fields.alias("f")).collect()}
     for i, line in enumerate(lines):
-        cls, want_fields = _reference_line_class(line)
+        cls, want_fields = _scanner_line_class(line)
         assert got[i][0] == cls, (line, got[i][0], cls)
         if cls == "valid":
             assert list(got[i][1]) == want_fields
