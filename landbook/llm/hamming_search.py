@@ -107,15 +107,15 @@ def _search(k: int):
     def search(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                codes = np.frombuffer(row["codes"], np.int64).reshape(row["n"], -1)
-                queries = np.frombuffer(row["queries"], np.int64).reshape(row["n_queries"], -1)
+                codes = np.frombuffer(row["codes"], np.uint64).reshape(row["n"], -1)
+                queries = np.frombuffer(row["queries"], np.uint64).reshape(row["n_queries"], -1)
                 index = Index(codes)
                 out = [(q, *index.nearest(q, k)) for q in queries]
                 of = np.repeat(np.arange(len(out)), [len(rows) for _, rows, _ in out])
                 found = np.concatenate([rows for _, rows, _ in out])
                 columns = [
-                    pa.array(list(queries[of]), pa.list_(pa.int64())),
-                    pa.array(list(codes[found]), pa.list_(pa.int64())),
+                    pa.array(list(queries[of].view(np.int64)), pa.list_(pa.int64())),
+                    pa.array(list(codes[found].view(np.int64)), pa.list_(pa.int64())),
                     pa.array(np.concatenate([d for *_, d in out]).astype(np.int32)),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, ["query", "code", "distance"])
@@ -138,7 +138,7 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
         codes = codes.select("code").distinct()
         parts = 1 + codes.count() // size
         dealt = codes.withColumn("part", F.pmod(F.xxhash64("code"), F.lit(parts)))
-        return dealt.groupBy("part").applyInArrow(_packed, "part bigint, codes binary, n int")
+        return dealt.groupBy("part").applyInArrow(_packed, "part bigint, codes binary, n bigint")
 
     shards = packed(known, SHARD).select("codes", "n")
     blocks = packed(asked, BLOCK).select(F.col("codes").alias("queries"), F.col("n").alias("n_queries"))

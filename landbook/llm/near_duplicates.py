@@ -155,7 +155,7 @@ def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         if not cut:
             continue
         node, group, block = (table[c].to_numpy()[:cut] for c in ("node", "group", "block"))
-        sketch = table["sketch"].slice(0, cut).combine_chunks().flatten().to_numpy().reshape(cut, -1)
+        sketch = table["sketch"].slice(0, cut).combine_chunks().flatten().to_numpy().view(np.uint64).reshape(cut, -1)
         left, right = [], []
         for a, b in zip([0, *edges[edges < cut]], [*edges[edges < cut], cut]):
             rows = np.arange(a, b)
