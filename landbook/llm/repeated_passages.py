@@ -41,7 +41,7 @@ LENGTH, GRAM = 50, 20
 #: Text handled at a time: what one pass of array operations covers, and one batch of output.
 STRETCH, SLICE = 1 << 18, 1 << 23
 #: Text per bucket, which bounds what a task sorts.
-SAMPLE_BUCKET, SUFFIX_BUCKET = 32_000_000, 16_000_000
+SAMPLE_BUCKET, SUFFIX_BUCKET = 32_000_000, 6_000_000
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _BYTES = np.random.default_rng(4).integers(0, 1 << 64, 256, np.uint64)
@@ -126,10 +126,17 @@ def _by_group(order: np.ndarray, *keys: np.ndarray) -> Iterator[np.ndarray]:
         yield from np.split(order, np.flatnonzero(change) + 1)
 
 
+def _short(gram: np.ndarray, buckets: int) -> np.ndarray:
+    """32 bits that tell a bucket's samples apart; a chance match only costs a look at the text."""
+    return (gram // np.uint64(buckets)).astype(np.uint32)
+
+
 def _first_of_each(sorted_keys: np.ndarray) -> np.ndarray:
     return np.concatenate([[True], sorted_keys[1:] != sorted_keys[:-1]]) if len(sorted_keys) else np.zeros(0, bool)
 
 
+#: Where a piece of text starts in its document, and its length.
+_PLACES = np.dtype([("at", "<i8"), ("width", "u1")])
 _PACKED = "bucket int, settled boolean, ids binary, counts binary, first binary, second binary"
 _PACKED_NAMES = ["bucket", "settled", "ids", "counts", "first", "second"]
 
@@ -189,7 +196,8 @@ def _sampler(buckets: int):
                 for settled, chosen in ((False, nth < 2), (True, nth >= 2)):
                     g, d = gram[chosen], doc[chosen]
                     bucket = (d if settled else g % np.uint64(buckets)).astype(np.int64) % buckets
-                    made = _packed(bucket, settled, d, ids, lambda i, g=g: (g[i].tobytes(), b""))
+                    short = _short(g, buckets)
+                    made = _packed(bucket, settled, d, ids, lambda i, short=short: (short[i].tobytes(), b""))
                     if made is not None:
                         yield made
 
@@ -198,7 +206,7 @@ def _sampler(buckets: int):
 
 def _repeated_samples(table: pa.Table) -> pa.Table:
     """The samples of one bucket that occur in several documents, for each of these."""
-    ids, doc, gram = _unpacked(table.filter(pa.compute.invert(table["settled"])), np.uint64)
+    ids, doc, gram = _unpacked(table.filter(pa.compute.invert(table["settled"])), np.uint32)
     order = np.argsort(gram, kind="stable")
     begin = np.flatnonzero(_first_of_each(gram[order]))
     owner = ids[:, 0][doc[order]]
@@ -207,20 +215,20 @@ def _repeated_samples(table: pa.Table) -> pa.Table:
         several = np.minimum.reduceat(owner, begin) != np.maximum.reduceat(owner, begin)
         several = np.repeat(several, np.diff(np.append(begin, len(order))))
     repeated = order[several]
-    more_ids, more_doc, more_gram = _unpacked(table.filter(table["settled"]), np.uint64)
+    more_ids, more_doc, more_gram = _unpacked(table.filter(table["settled"]), np.uint32)
     return pa.concat_tables([_found(ids, doc[repeated], gram[repeated]), _found(more_ids, more_doc, more_gram)])
 
 
-def _suffix_dealer(buckets: int):
+def _suffix_dealer(sample_buckets: int, buckets: int):
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(batch["found"].is_valid())
             for part, data, ends in _slices(batch):
                 first, last, gram = sampled_runs(data, ends)
                 doc = np.searchsorted(ends, first, "right")
-                known = [np.frombuffer(b"".join(x), np.uint64) for x in part["found"].to_pylist()]
-                of = np.repeat(np.arange(len(known), dtype=np.uint64), [len(k) for k in known])
-                chosen = np.isin(gram + mixed(doc.astype(np.uint64) + _PRIME), np.concatenate(known) + mixed(of + _PRIME))
+                known = [np.frombuffer(b"".join(x), np.uint32) for x in part["found"].to_pylist()]
+                of = np.repeat(np.arange(len(known)), [len(k) for k in known])
+                chosen = np.isin((doc << 32) | _short(gram, sample_buckets), (of << 32) | np.concatenate(known))
                 first, last, gram, doc = first[chosen], last[chosen], gram[chosen], doc[chosen]
                 if not len(first):
                     continue
@@ -239,8 +247,9 @@ def _suffix_dealer(buckets: int):
                     bucket = (d if settled else gram[chosen] % np.uint64(buckets)).astype(np.int64) % buckets
 
                     def pack(i, f=f, w=w, a=a, settled=settled):
-                        places = np.stack([a[i], w[i]], axis=1).astype(np.int64).tobytes()
-                        return places, b"" if settled else data[_stretches(f[i], w[i])].tobytes()
+                        places = np.rec.fromarrays([a[i], w[i]], dtype=_PLACES).tobytes()
+                        text = b"" if settled else data[_stretches(f[i], w[i])].tobytes()
+                        return places, pa.compress(text, "zstd", asbytes=True)
 
                     made = _packed(bucket, settled, d, ids, pack)
                     if made is not None:
@@ -269,13 +278,16 @@ def _piece_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.n
 
 def _repeated_windows(table: pa.Table) -> pa.Table:
     """Stretches of one bucket's windows that a smaller document holds too, for each document."""
-    ids, doc, place, text = _unpacked(table.filter(pa.compute.invert(table["settled"])), np.int64, np.uint8)
-    more_ids, more_doc, more, _ = _unpacked(table.filter(table["settled"]), np.int64, np.uint8)
-    more = more.reshape(-1, 2)
-    settled = _found(more_ids, more_doc, np.stack([more[:, 0], more.sum(axis=1)], axis=1))
+    pieces = table.filter(pa.compute.invert(table["settled"]))
+    ids, doc, place = _unpacked(pieces, _PLACES)
+    more_ids, more_doc, more = _unpacked(table.filter(table["settled"]), _PLACES)
+    settled = _found(more_ids, more_doc, np.stack([more["at"], more["at"] + more["width"]], axis=1))
     if not len(place):
         return settled
-    at, width = place.reshape(-1, 2).T
+    at, width = place["at"], place["width"].astype(np.int64)
+    sizes = [int(np.frombuffer(x.as_buffer(), _PLACES)["width"].sum(dtype=np.int64)) for x in pieces["first"]]
+    text = b"".join(pa.decompress(x.as_buffer(), n, "zstd", asbytes=True) for x, n in zip(pieces["second"], sizes))
+    text = np.frombuffer(text, np.uint8)
     begin = np.cumsum(width) - width
     window = _stretches(begin, width - LENGTH + 1)
     piece = np.repeat(np.arange(len(at)), width - LENGTH + 1)
@@ -328,14 +340,16 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     known = docs.where("doc_id is not null and octet_length(text) >= 50")
-    samples = known.mapInArrow(_sampler(1 + size // SAMPLE_BUCKET), _PACKED)
+    sample_buckets = 1 + size // SAMPLE_BUCKET
+    samples = known.mapInArrow(_sampler(sample_buckets), _PACKED)
+    deal = _suffix_dealer(sample_buckets, 1 + size // SUFFIX_BUCKET)
     key = ["doc_id", "text_key"]
 
     def by_document(found: DataFrame) -> DataFrame:
         return found.groupBy(key).agg(F.collect_list("found").alias("found"))
 
     repeated = by_document(samples.groupBy("bucket").applyInArrow(_repeated_samples, _FOUND))
-    suffixes = docs.join(repeated, key, "left").mapInArrow(_suffix_dealer(1 + size // SUFFIX_BUCKET), _PACKED)
+    suffixes = docs.join(repeated, key, "left").mapInArrow(deal, _PACKED)
     stretches = by_document(suffixes.groupBy("bucket").applyInArrow(_repeated_windows, _FOUND))
     return docs.join(stretches, key, "left").select("doc_id", _cut("text", "found").alias("cut")).select("doc_id", "cut.*")
 
