@@ -259,6 +259,18 @@ def _subword_counter(shared):
     return count
 
 
+def _most_frequent(counts: DataFrame) -> DataFrame:
+    """Words from a count on that at most FREQUENT words reach, without sorting them all."""
+    step = F.floor(8 * F.log2("n"))
+    left, least = FREQUENT, None
+    for row in counts.groupBy(step.alias("step")).count().orderBy(F.col("step").desc()).collect():
+        left -= row["count"]
+        if left < 0:
+            break
+        least = row["step"]
+    return counts.where(step >= least) if least is not None else counts.limit(0)
+
+
 def _trainer(shared, steps: int, rate: float, turn: int):
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer, parts = Scorer(**shared.value), []
@@ -310,7 +322,7 @@ def train(docs: DataFrame, subwords: dict[bytes, int], rounds: int = 2) -> tuple
     of_class[class_of[END]] = n_docs, n_docs > 0
     odds = of_class[:, 0] + 0.5
 
-    top = counts.orderBy(F.col("n").desc(), "word").limit(FREQUENT).collect()
+    top = _most_frequent(counts).collect()
     known = [bytes(r["word"]) for r in top]
     longest = max(map(len, subwords), default=0)
     values = {
