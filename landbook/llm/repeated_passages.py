@@ -138,7 +138,9 @@ def _first_of_each(sorted_keys: np.ndarray) -> np.ndarray:
 #: Where a piece of text starts in its document, and its length.
 _PLACES = np.dtype([("at", "<i8"), ("width", "u1")])
 _PACKED = "bucket int, settled boolean, ids binary, counts binary, first binary, second binary"
-_PACKED_NAMES = ["bucket", "settled", "ids", "counts", "first", "second"]
+_PACKED_SCHEMA = pa.schema(
+    [("bucket", pa.int32()), ("settled", pa.bool_()), *[(n, pa.binary()) for n in ("ids", "counts", "first", "second")]]
+)
 
 
 def _packed(bucket: np.ndarray, settled: bool, doc: np.ndarray, ids: np.ndarray, pack) -> pa.RecordBatch | None:
@@ -149,8 +151,8 @@ def _packed(bucket: np.ndarray, settled: bool, doc: np.ndarray, ids: np.ndarray,
         rows.append((int(bucket[items[0]]), settled, ids[docs].tobytes(), counts.astype(np.int32).tobytes(), *pack(items)))
     if not rows:
         return None
-    kinds = [pa.int32(), pa.bool_(), *[pa.binary()] * 4]
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], _PACKED_NAMES)
+    columns = [pa.array(column, field.type) for column, field in zip(zip(*rows), _PACKED_SCHEMA)]
+    return pa.RecordBatch.from_arrays(columns, schema=_PACKED_SCHEMA)
 
 
 def _unpacked(table: pa.Table, *kinds) -> tuple[np.ndarray, ...]:
@@ -163,21 +165,36 @@ def _unpacked(table: pa.Table, *kinds) -> tuple[np.ndarray, ...]:
     return ids, np.repeat(np.arange(len(ids)), counts), *[joined(n, k) for n, k in zip(("first", "second"), kinds)]
 
 
+#: A stretch of repeated text in a document, as first byte and the one after the last.
+_STRETCHES = np.dtype([("start", "<i8"), ("end", "<i8")])
 _FOUND = "doc_id bigint, text_key bigint, found binary"
 
 
-def _found(ids: np.ndarray, doc: np.ndarray, values: np.ndarray) -> pa.Table:
-    """One row for each document with the values of its items."""
-    order = np.argsort(doc, kind="stable")
-    groups = list(_by_group(order, doc))
-    which = np.array([doc[g[0]] for g in groups], np.int64)
-    return pa.table(
-        {
-            "doc_id": pa.array(ids[which, 0], pa.int64()),
-            "text_key": pa.array(ids[which, 1], pa.int64()),
-            "found": pa.array([values[g].tobytes() for g in groups], pa.binary()),
-        }
-    )
+def _reported(parts: int, *found: tuple[np.ndarray, np.ndarray, np.ndarray]) -> pa.Table:
+    """What a bucket tells its documents, packed by groups of documents."""
+    made = []
+    for ids, doc, values in found:
+        part = (mixed(ids[:, 0].astype(np.uint64)) % np.uint64(parts)).astype(np.int64)[doc]
+        made.append(_packed(part, False, doc, ids, lambda i, values=values: (values[i].tobytes(), b"")))
+    return pa.Table.from_batches([m for m in made if m is not None], _PACKED_SCHEMA)
+
+
+def _by_document(kind):
+    def gather(table: pa.Table) -> pa.Table:
+        """One row for each document of a group, with all that was reported to it."""
+        ids, doc, values = _unpacked(table, kind)
+        order = np.lexsort((ids[:, 1][doc], ids[:, 0][doc]))
+        groups = list(_by_group(order, ids[:, 0][doc], ids[:, 1][doc]))
+        which = np.array([doc[g[0]] for g in groups], np.int64)
+        return pa.table(
+            {
+                "doc_id": pa.array(ids[which, 0], pa.int64()),
+                "text_key": pa.array(ids[which, 1], pa.int64()),
+                "found": pa.array([values[g].tobytes() for g in groups], pa.binary()),
+            }
+        )
+
+    return gather
 
 
 def _sampler(buckets: int):
@@ -204,7 +221,7 @@ def _sampler(buckets: int):
     return sample
 
 
-def _repeated_samples(table: pa.Table) -> pa.Table:
+def _repeated_samples(table: pa.Table) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The samples of one bucket that occur in several documents, for each of these."""
     ids, doc, gram = _unpacked(table.filter(pa.compute.invert(table["settled"])), np.uint32)
     order = np.argsort(gram, kind="stable")
@@ -216,7 +233,7 @@ def _repeated_samples(table: pa.Table) -> pa.Table:
         several = np.repeat(several, np.diff(np.append(begin, len(order))))
     repeated = order[several]
     more_ids, more_doc, more_gram = _unpacked(table.filter(table["settled"]), np.uint32)
-    return pa.concat_tables([_found(ids, doc[repeated], gram[repeated]), _found(more_ids, more_doc, more_gram)])
+    return [(ids, doc[repeated], gram[repeated]), (more_ids, more_doc, more_gram)]
 
 
 def _suffix_dealer(sample_buckets: int, buckets: int):
@@ -226,7 +243,7 @@ def _suffix_dealer(sample_buckets: int, buckets: int):
             for part, data, ends in _slices(batch):
                 first, last, gram = sampled_runs(data, ends)
                 doc = np.searchsorted(ends, first, "right")
-                known = [np.frombuffer(b"".join(x), np.uint32) for x in part["found"].to_pylist()]
+                known = [np.frombuffer(x.as_buffer(), np.uint32) for x in part["found"]]
                 of = np.repeat(np.arange(len(known)), [len(k) for k in known])
                 chosen = np.isin((doc << 32) | _short(gram, sample_buckets), (of << 32) | np.concatenate(known))
                 first, last, gram, doc = first[chosen], last[chosen], gram[chosen], doc[chosen]
@@ -276,14 +293,14 @@ def _piece_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.n
     return total
 
 
-def _repeated_windows(table: pa.Table) -> pa.Table:
+def _repeated_windows(table: pa.Table) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Stretches of one bucket's windows that a smaller document holds too, for each document."""
     pieces = table.filter(pa.compute.invert(table["settled"]))
     ids, doc, place = _unpacked(pieces, _PLACES)
     more_ids, more_doc, more = _unpacked(table.filter(table["settled"]), _PLACES)
-    settled = _found(more_ids, more_doc, np.stack([more["at"], more["at"] + more["width"]], axis=1))
+    settled = (more_ids, more_doc, np.rec.fromarrays([more["at"], more["at"] + more["width"]], dtype=_STRETCHES))
     if not len(place):
-        return settled
+        return [settled]
     at, width = place["at"], place["width"].astype(np.int64)
     sizes = [int(np.frombuffer(x.as_buffer(), _PLACES)["width"].sum(dtype=np.int64)) for x in pieces["first"]]
     text = b"".join(pa.decompress(x.as_buffer(), n, "zstd", asbytes=True) for x, n in zip(pieces["second"], sizes))
@@ -301,13 +318,13 @@ def _repeated_windows(table: pa.Table) -> pa.Table:
     # neighbouring windows of a piece become one stretch
     window, piece = window[again], piece[again]
     if not len(window):
-        return settled
+        return [settled]
     new = np.concatenate([[True], (np.diff(window) != 1) | (np.diff(piece) != 0)])
     start = np.flatnonzero(new)
     end = np.append(start[1:], len(window)) - 1
     shift = (at - begin)[piece[start]]
-    stretches = np.stack([window[start] + shift, window[end] + shift + LENGTH], axis=1)
-    return pa.concat_tables([_found(ids, doc[piece[start]], stretches), settled])
+    stretches = np.rec.fromarrays([window[start] + shift, window[end] + shift + LENGTH], dtype=_STRETCHES)
+    return [(ids, doc[piece[start]], stretches), settled]
 
 
 _CUT = T.StructType().add("n_bytes", T.LongType()).add("n_removed", T.LongType()).add("n_spans", T.LongType()).add("kept", T.BinaryType())
@@ -321,8 +338,8 @@ def _cut(texts: pa.Array, found: pa.Array) -> pa.Array:
         data = text.as_py().encode("utf-8", "replace") if text.is_valid else b""
         kept, last, spans = [], 0, 0
         if stretches.is_valid:
-            pairs = np.frombuffer(b"".join(stretches.as_py()), np.int64).reshape(-1, 2)
-            for start, end in pairs[np.argsort(pairs[:, 0], kind="stable")].tolist():
+            pairs = np.frombuffer(stretches.as_buffer(), _STRETCHES)
+            for start, end in pairs[np.argsort(pairs["start"], kind="stable")].tolist():
                 if start > last or not spans:
                     spans += 1
                     kept.append(data[last:start])
@@ -345,12 +362,18 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     deal = _suffix_dealer(sample_buckets, 1 + size // SUFFIX_BUCKET)
     key = ["doc_id", "text_key"]
 
-    def by_document(found: DataFrame) -> DataFrame:
-        return found.groupBy(key).agg(F.collect_list("found").alias("found"))
+    def told(packed: DataFrame, judge, kind) -> DataFrame:
+        """What ``judge`` finds in every bucket, one row for each document it concerns."""
+
+        def report(table: pa.Table) -> pa.Table:
+            return _reported(sample_buckets, *judge(table))
+
+        reports = packed.groupBy("bucket").applyInArrow(report, _PACKED)
+        return reports.groupBy("bucket").applyInArrow(_by_document(kind), _FOUND)
 
-    repeated = by_document(samples.groupBy("bucket").applyInArrow(_repeated_samples, _FOUND))
+    repeated = told(samples, _repeated_samples, np.uint32)
     suffixes = docs.join(repeated, key, "left").mapInArrow(deal, _PACKED)
-    stretches = by_document(suffixes.groupBy("bucket").applyInArrow(_repeated_windows, _FOUND))
+    stretches = told(suffixes, _repeated_windows, _STRETCHES)
     return docs.join(stretches, key, "left").select("doc_id", _cut("text", "found").alias("cut")).select("doc_id", "cut.*")
 
 
