@@ -80,7 +80,7 @@ def root_to_leaf_paths(tree: DataFrame) -> DataFrame:
         further = paths.join(hop, at("node")).select("tree", "leaf", F.col("up").alias("node"), F.col("back") + reach)
         paths = checkpointed(paths.union(further))
         up = checkpointed(
-            up.withColumnRenamed("up", "over").join(hop, at("over")).select("tree", "node", F.col("up"))
+            up.withColumnRenamed("up", "over").join(hop, at("over")).groupBy("tree", "node").agg(F.min("up").alias("up"))
         )
         reach *= 2
     if up.isEmpty():
