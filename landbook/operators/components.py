@@ -1,11 +1,11 @@
 """Connected components of an edge list, as iterated joins.
 
 Each node starts labelled with itself.  A round gives every node the
-smallest label among itself and its neighbours, then jumps each label to
+smallest label among itself and its neighbours, after jumping each label to
 its own label's label (pointer jumping), which halves chain lengths.  The
 labels are checkpointed every round so the lineage stays short, and the loop
-stops when a round changes nothing.  Only the count of changed labels goes
-to the driver.
+stops when a round changes nothing.  Whether a label has changed is all
+that goes to the driver.
 
 Groups that link many nodes should be given as star edges (every member to
 one representative), never as all pairs; a hub with many edges is a skewed
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from landbook.session import checkpointed
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, label) with label = smallest node of the node's component.
 
     ``edges`` has columns ``src`` and ``dst`` of one orderable type (a
@@ -34,20 +34,16 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         .agg(F.min("dst").alias("m"))
         .select(F.col("src").alias("node"), F.least(F.col("m"), F.col("src")).alias("label"))
     )
-    for _ in range(max_rounds):
-        neighbour = both.join(labels, both["dst"] == labels["node"]).select(
-            both["src"].alias("node"), labels["label"]
+    while True:
+        # jumping first leaves the aggregation last, so a checkpoint is laid out by node
+        ahead = labels.select(F.col("node").alias("via"), F.col("label").alias("ahead"))
+        jumped = labels.join(ahead, F.col("label") == F.col("via"), "left").select(
+            "node", F.least("label", F.coalesce("ahead", "label")).alias("label")
         )
-        spread = labels.unionByName(neighbour).groupBy("node").agg(F.min("label").alias("label"))
-        jump = spread.alias("a").join(spread.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-        new = checkpointed(
-            jump.select(
-                F.col("a.node").alias("node"),
-                F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
-            )
-        )
-        changed = new.join(labels, ["node", "label"], "left_anti").count()
-        labels = new
-        if changed == 0:
+        known = jumped.select(F.col("node").alias("dst"), "label")
+        neighbour = both.join(known, "dst").select(F.col("src").alias("node"), "label")
+        new = checkpointed(jumped.unionByName(neighbour).groupBy("node").agg(F.min("label").alias("label")))
+        # labels only ever get smaller, so this ends
+        if new.join(labels, ["node", "label"], "left_anti").isEmpty():
             return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        labels = new

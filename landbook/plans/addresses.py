@@ -23,6 +23,7 @@ def address_components(sales: DataFrame) -> DataFrame:
     links = sales.where(F.col("postcode") != "").select("paon", "saon", "postcode", key.alias("k")).distinct()
     hubs = links.groupBy("paon", "saon", "postcode").agg(F.min("k").alias("hub"))
     edges = links.join(hubs, ["paon", "saon", "postcode"]).select(F.col("k").alias("src"), F.col("hub").alias("dst"))
+    edges = edges.where("src != dst")  # most keys link to no other
     labels = connected_components(edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     lab = F.col("label")
