@@ -67,13 +67,13 @@ class LanguageModel:
     bias: np.ndarray
     temperature: float = 1.0
 
-    def features(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.flatnonzero(counts)
-        values = (1 + np.log(counts[at])) * self.idf[at]
+    def features(self, at: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        values = (1 + np.log(counts)) * self.idf[at]
         return at, values / max(np.sqrt((values**2).sum()), 1e-9)
 
     def probabilities(self, counts: np.ndarray) -> np.ndarray:
-        at, values = self.features(counts)
+        at = np.flatnonzero(counts)
+        at, values = self.features(at, counts[at])
         return softmax((values @ self.weights[at] + self.bias) / self.temperature)
 
 
@@ -83,12 +83,12 @@ def softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def fit(
-    rows: list[tuple[str, np.ndarray]], idf: np.ndarray, epochs: int = 8, rate: float = 1.0, l1: float = 0.02, l2: float = 0.01
+    rows: list[tuple[str, np.ndarray, np.ndarray]], idf: np.ndarray, epochs: int = 8, rate: float = 1.0, l1: float = 0.02, l2: float = 0.01
 ) -> LanguageModel:
-    """Fit weights to (language, counts) rows; every fifth row only serves the temperature."""
-    languages = sorted({lang for lang, _ in rows})
+    """Fit weights to (language, buckets, counts) rows; every fifth row only serves the temperature."""
+    languages = sorted({row[0] for row in rows})
     model = LanguageModel(languages, idf, np.zeros((BUCKETS, len(languages))), np.zeros(len(languages)))
-    data = [(languages.index(lang), *model.features(counts)) for lang, counts in rows]
+    data = [(languages.index(lang), *model.features(at, counts)) for lang, at, counts in rows]
     held = data[::5] if len(data) >= 5 * len(languages) else []
     used = [row for i, row in enumerate(data) if i % 5 or not held]
     # z holds gradients corrected by the learning rates, g their squares; the bias is unpenalised
@@ -151,11 +151,11 @@ def train(docs: DataFrame, per_language: int = 400) -> LanguageModel:
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
     picked = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
     sample = labelled.withColumn("at", F.row_number().over(picked)).where(F.col("at") <= per_language)
-    rows = []
-    for row in sample.select("lang", "at", _counts("text").alias("counts")).orderBy("at", "lang").collect():
-        counts = np.zeros(BUCKETS, np.int64)
-        counts[row["counts"]["bucket"]] = row["counts"]["n"]
-        rows.append((row["lang"], counts))
+    sample = sample.select("lang", "at", _counts("text").alias("counts")).orderBy("at", "lang")
+    rows = [
+        (row["lang"], np.array(row["counts"]["bucket"], np.int32), np.array(row["counts"]["n"], np.float32))
+        for row in sample.toLocalIterator()
+    ]
     return fit(rows, idf)
 
 

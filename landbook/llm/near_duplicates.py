@@ -14,7 +14,8 @@ similarity of 0.75 or more; linked documents form groups.
     links found join most nodes, with one pair per node instead of all pairs.
 4.  In buckets that still hold nodes of different groups, these are compared
     across groups in blocks, by sketch and then on the full sets, so that no
-    link is missed because neither end was the smallest.
+    link is missed because neither end was the smallest.  A first pass takes
+    the closest pairs only, a second one all that are still in two groups.
 
 Defined results for unusual rows: a document without words or text has no
 shingles and no links; one with fewer than five words has its whole text as a
@@ -138,8 +139,12 @@ def linked(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(out, pa.bool_())
 
 
-def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Close pairs across groups, from rows sorted by bucket and pair of blocks."""
+def _compare_blocks(batches: Iterator[pa.RecordBatch], closest: bool) -> Iterator[pa.RecordBatch]:
+    """Close pairs across groups, from rows sorted by bucket and pair of blocks.
+
+    With ``closest``, each node is only paired with the closest one of every
+    other group in its block.
+    """
     most = sketch_distance(WORTH_CHECKING)
     rest = None
     for batch in _with_end(batches):
@@ -165,9 +170,16 @@ def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 apart &= one[:, None] < other[None, :]
             i, j = np.nonzero(apart)
             i, j = one[i], other[j]
-            near = np.bitwise_count(sketch[i] ^ sketch[j]).sum(axis=1) <= most
-            left.append(node[i[near]])
-            right.append(node[j[near]])
+            differ = np.bitwise_count(sketch[i] ^ sketch[j]).sum(axis=1)
+            near = differ <= most
+            i, j, differ = i[near], j[near], differ[near]
+            if closest and len(i):
+                order = np.lexsort((differ, group[j], i))
+                i, j = i[order], j[order]
+                first = np.concatenate([[True], (i[1:] != i[:-1]) | (group[j][1:] != group[j][:-1])])
+                i, j = i[first], j[first]
+            left.append(node[i])
+            right.append(node[j])
         x, y = np.concatenate(left), np.concatenate(right)
         yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["src", "dst"])
 
@@ -187,6 +199,40 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return checkpointed(both.where(linked("left", "right")).select("src", "dst").distinct())
 
 
+def _crossing_pairs(nodes: DataFrame, groups: DataFrame, closest: bool) -> DataFrame:
+    """Pairs (src, dst) of nodes that share a bucket, not a group, and have close sketches."""
+    groups = groups.select(F.col("node").alias("_node"), "label")
+    grouped = nodes.join(groups, F.col("node") == F.col("_node"), "left").select(
+        "node", F.coalesce("label", "node").alias("group"), "bands", "sketch"
+    )
+    grouped = checkpointed(grouped)
+    placed = grouped.select("node", "group", F.explode("bands").alias("bucket"))
+    open_buckets = (
+        placed.groupBy("bucket")
+        .agg(F.count(F.lit(1)).alias("size"), F.min("group").alias("low"), F.max("group").alias("high"))
+        .where("size > 2 and low != high")  # with two nodes, the only pair has been compared
+        .select("bucket", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
+    )
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    spread = (
+        placed.join(open_buckets, "bucket")
+        .withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select(
+            "bucket",
+            F.least("block", "other").alias("row"),
+            F.greatest("block", "other").alias("column"),
+            "block",
+            "node",
+            "group",
+        )
+        .join(grouped.select("node", "sketch"), "node")
+        .repartition("bucket", "row", "column")
+        .sortWithinPartitions("bucket", "row", "column")
+    )
+    return spread.mapInArrow(lambda batches: _compare_blocks(batches, closest), "src bigint, dst bigint")
+
+
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id), one row per row of ``docs``.
 
@@ -216,39 +262,12 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
         .select(F.col("leader").alias("src"), F.col("node").alias("dst"))
     )
     links = _confirmed(close, docs)
-    groups = connected_components(links).select(F.col("node").alias("_node"), "label")
-
-    grouped = nodes.join(groups, F.col("node") == F.col("_node"), "left").select(
-        "node", F.coalesce("label", "node").alias("group"), "bands", "sketch"
-    )
-    grouped = checkpointed(grouped)
-    placed = grouped.select("node", "group", F.explode("bands").alias("bucket"))
-    open_buckets = (
-        placed.groupBy("bucket")
-        .agg(F.count(F.lit(1)).alias("size"), F.min("group").alias("low"), F.max("group").alias("high"))
-        .where("size > 2 and low != high")  # with two nodes, the only pair has been compared
-        .select("bucket", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
-    )
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    spread = (
-        placed.join(open_buckets, "bucket")
-        .withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            "bucket",
-            F.least("block", "other").alias("row"),
-            F.greatest("block", "other").alias("column"),
-            "block",
-            "node",
-            "group",
-        )
-        .join(grouped.select("node", "sketch"), "node")
-        .repartition("bucket", "row", "column")
-        .sortWithinPartitions("bucket", "row", "column")
-    )
-    crossing = spread.mapInArrow(_compare_blocks, "src bigint, dst bigint")
-    links = links.union(_confirmed(crossing, docs))
-    groups = connected_components(links).select(F.col("node").alias("_node"), "label")
+    groups = connected_components(links)
+    # closest pairs first: the links among them join most groups, which leaves few pairs to the full comparison
+    for closest in (True, False):
+        links = links.union(_confirmed(_crossing_pairs(nodes, groups, closest), docs))
+        groups = connected_components(links)
+    groups = groups.select(F.col("node").alias("_node"), "label")
     named = nodes.join(groups, F.col("node") == F.col("_node"), "left").select(
         F.col("same").alias("_same"), F.coalesce("label", "node").alias("component_id")
     )
