@@ -166,16 +166,16 @@ def outcode_price_clusters_job(spark: SparkSession, folder: str, k: int = 5, see
 
 FORECAST_SCHEMA = "district string, m int, horizon int, forecast_median double, lower double, upper double"
 FORECAST_HORIZON = 12
-TREND_MONTHS = 60
+# Months after which an observation counts half as much for the trend.
+HALF_LIFE = 24
 
 
 def _forecast_district(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("m")
     last = int(pdf["m"].max())
-    fit = pdf[pdf["m"] > last - TREND_MONTHS]
-    x = fit["m"].to_numpy(dtype=float)
-    y = np.log(fit["median_price"].to_numpy(dtype=float))
-    w = np.sqrt(fit["n"].to_numpy(dtype=float))
+    x = pdf["m"].to_numpy(dtype=float)
+    y = np.log(pdf["median_price"].to_numpy(dtype=float))
+    w = np.sqrt(pdf["n"].to_numpy(dtype=float) * 0.5 ** ((last - x) / HALF_LIFE))
     if len(x) >= 2 and np.ptp(x) > 0:
         slope, intercept = np.polyfit(x - last, y, 1, w=w)
         resid = y - (intercept + slope * (x - last))

@@ -97,7 +97,7 @@ def store_integrity_check_job(spark: SparkSession, folder: str) -> DataFrame:
         .select("PropertyID").distinct().withColumn("key_shared", F.lit(True))
     )
     flags = per_id.join(shared_key, "PropertyID", "left")
-    malformed = ~F.col("PropertyID").rlike(r"^.*-[0-9]{4,}$")
+    malformed = ~F.col("PropertyID").rlike(r"(?s)\A.*-[0-9]{4,}\z")
     issues = F.array(
         F.when(F.col("max_copies") > 1, F.lit("repeated_row")),
         F.when(F.col("n_keys") > 1, F.lit("id_on_several_keys")),
