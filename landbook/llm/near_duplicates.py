@@ -9,13 +9,17 @@ similarity of 0.75 or more; linked documents form groups.
     bitmap in which every sample flips one bit.  The bits in which two sketches
     differ tell how many samples differ, most precisely for similar sets.
 2.  Documents with equal sets are collapsed into one node.
-3.  In every bucket of a band the node with the smallest id is compared with
-    the others: first by sketch, then, if that is close, on the full sets.  The
-    links found join most nodes, with one pair per node instead of all pairs.
+3.  In every bucket of a band the sketch of the node with the smallest id is
+    compared with the others'.  Each node is then checked on the full sets
+    against the closest of these.  The links found join most nodes, with one
+    pair per node instead of all pairs.
 4.  In buckets that still hold nodes of different groups, these are compared
     across groups in blocks, by sketch and then on the full sets, so that no
     link is missed because neither end was the smallest.  A first pass takes
-    the closest pairs only, a second one all that are still in two groups.
+    the closest pair of every two groups only, a second one all pairs that are
+    still in two groups.  A second bitmap, of the whole set, rules out most
+    pairs just below the limit: two bitmaps never differ in more bits than the
+    sets do in shingles, so no link is lost by it.
 
 Defined results for unusual rows: a document without words or text has no
 shingles and no links; one with fewer than five words has its whole text as a
@@ -80,13 +84,17 @@ def min_hashes(found: np.ndarray) -> np.ndarray:
     return np.min(parts, axis=0)
 
 
-def odd_sketch(samples: np.ndarray) -> np.ndarray:
-    """Bitmap of the parity with which the samples fall on each bit, as 64-bit integers."""
-    bits = mixed(samples.astype(np.uint64) * _PRIME + np.arange(SAMPLES, dtype=np.uint64)) % np.uint64(SKETCH_BITS)
+def parities(hashes: np.ndarray) -> np.ndarray:
+    """Bitmap of the parity with which hashes fall on each bit, as 64-bit integers."""
+    bits = hashes % np.uint64(SKETCH_BITS)
     odd = np.bincount(bits.astype(np.int64), minlength=SKETCH_BITS) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def odd_sketch(samples: np.ndarray) -> np.ndarray:
+    return parities(mixed(samples.astype(np.uint64) * _PRIME + np.arange(SAMPLES, dtype=np.uint64)))
+
+
 def sketch_distance(similarity: float) -> int:
     """Number of differing sketch bits expected of two sets with this similarity."""
     return int(SKETCH_BITS / 2 * (1 - np.exp(-4 * SAMPLES * (1 - similarity) / SKETCH_BITS)))
@@ -106,9 +114,11 @@ _SIGNATURE = (
     .add("same", T.BinaryType())
     .add("bands", T.ArrayType(T.LongType()))
     .add("sketch", T.ArrayType(T.LongType()))
+    .add("whole", T.ArrayType(T.LongType()))
 )
+_LONGS = pa.list_(pa.int64())
 _SIGNATURE_ARROW = pa.struct(
-    [("n", pa.int64()), ("same", pa.binary()), ("bands", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64()))]
+    [("n", pa.int64()), ("same", pa.binary()), ("bands", _LONGS), ("sketch", _LONGS), ("whole", _LONGS)]
 )
 
 
@@ -120,9 +130,10 @@ def signature(texts: pa.Array) -> pa.Array:
         if len(found):
             samples = min_hashes(found)
             same = xxhash.xxh3_128_digest(found.tobytes())
-            out.append({"n": len(found), "same": same, "bands": band_keys(samples), "sketch": odd_sketch(samples)})
+            sketches = {"sketch": odd_sketch(samples), "whole": parities(found)}
+            out.append({"n": len(found), "same": same, "bands": band_keys(samples), **sketches})
         else:
-            out.append({"n": 0, "same": None, "bands": None, "sketch": None})
+            out.append({"n": 0, "same": None, "bands": None, "sketch": None, "whole": None})
     return pa.array(out, _SIGNATURE_ARROW)
 
 
@@ -142,8 +153,8 @@ def linked(left: pa.Array, right: pa.Array) -> pa.Array:
 def _compare_blocks(batches: Iterator[pa.RecordBatch], closest: bool) -> Iterator[pa.RecordBatch]:
     """Close pairs across groups, from rows sorted by bucket and pair of blocks.
 
-    With ``closest``, each node is only paired with the closest one of every
-    other group in its block.
+    With ``closest``, every two groups of a pair of blocks only give their
+    closest pair.
     """
     most = sketch_distance(WORTH_CHECKING)
     rest = None
@@ -159,8 +170,11 @@ def _compare_blocks(batches: Iterator[pa.RecordBatch], closest: bool) -> Iterato
         rest = table.slice(cut)
         if not cut:
             continue
-        node, group, block = (table[c].to_numpy()[:cut] for c in ("node", "group", "block"))
-        sketch = table["sketch"].slice(0, cut).combine_chunks().flatten().to_numpy().view(np.uint64).reshape(cut, -1)
+        node, group, block, n = (table[c].to_numpy()[:cut] for c in ("node", "group", "block", "n"))
+        sketch, whole = (
+            table[c].slice(0, cut).combine_chunks().flatten().to_numpy().view(np.uint64).reshape(cut, -1)
+            for c in ("sketch", "whole")
+        )
         left, right = [], []
         for a, b in zip([0, *edges[edges < cut]], [*edges[edges < cut], cut]):
             rows = np.arange(a, b)
@@ -173,11 +187,15 @@ def _compare_blocks(batches: Iterator[pa.RecordBatch], closest: bool) -> Iterato
             differ = np.bitwise_count(sketch[i] ^ sketch[j]).sum(axis=1)
             near = differ <= most
             i, j, differ = i[near], j[near], differ[near]
+            apart = np.bitwise_count(whole[i] ^ whole[j]).sum(axis=1, dtype=np.int64)
+            near = apart * sum(LINKED) <= (n[i] + n[j]) * (LINKED[1] - LINKED[0])
+            i, j, differ = i[near], j[near], differ[near]
             if closest and len(i):
-                order = np.lexsort((differ, group[j], i))
-                i, j = i[order], j[order]
-                first = np.concatenate([[True], (i[1:] != i[:-1]) | (group[j][1:] != group[j][:-1])])
-                i, j = i[first], j[first]
+                low, high = np.minimum(group[i], group[j]), np.maximum(group[i], group[j])
+                order = np.lexsort((differ, high, low))
+                low, high = low[order], high[order]
+                first = np.concatenate([[True], (low[1:] != low[:-1]) | (high[1:] != high[:-1])])
+                i, j = i[order][first], j[order][first]
             left.append(node[i])
             right.append(node[j])
         x, y = np.concatenate(left), np.concatenate(right)
@@ -203,14 +221,14 @@ def _crossing_pairs(nodes: DataFrame, groups: DataFrame, closest: bool) -> DataF
     """Pairs (src, dst) of nodes that share a bucket, not a group, and have close sketches."""
     groups = groups.select(F.col("node").alias("_node"), "label")
     grouped = nodes.join(groups, F.col("node") == F.col("_node"), "left").select(
-        "node", F.coalesce("label", "node").alias("group"), "bands", "sketch"
+        "node", F.coalesce("label", "node").alias("group"), "n", "bands", "sketch", "whole"
     )
     grouped = checkpointed(grouped)
     placed = grouped.select("node", "group", F.explode("bands").alias("bucket"))
     open_buckets = (
         placed.groupBy("bucket")
         .agg(F.count(F.lit(1)).alias("size"), F.min("group").alias("low"), F.max("group").alias("high"))
-        .where("size > 2 and low != high")  # with two nodes, the only pair has been compared
+        .where("low != high")
         .select("bucket", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
     )
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
@@ -226,7 +244,7 @@ def _crossing_pairs(nodes: DataFrame, groups: DataFrame, closest: bool) -> DataF
             "node",
             "group",
         )
-        .join(grouped.select("node", "sketch"), "node")
+        .join(grouped.select("node", "n", "sketch", "whole"), "node")
         .repartition("bucket", "row", "column")
         .sortWithinPartitions("bucket", "row", "column")
     )
@@ -243,7 +261,9 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     signed = checkpointed(docs.select("doc_id", signature("text").alias("s")).select("doc_id", "s.*"))
     nodes = signed.where("same is not null and doc_id is not null")
     nodes = checkpointed(
-        nodes.groupBy("same").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
+        nodes.groupBy("same").agg(
+            F.min("doc_id").alias("node"), *[F.first(c).alias(c) for c in ("n", "bands", "sketch", "whole")]
+        )
     )
     bucketed = nodes.select("node", F.explode("bands").alias("bucket"))
     leaders = bucketed.groupBy("bucket").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("size"))
@@ -258,8 +278,11 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
         .select("leader", "node", F.col("_sketch").alias("a"))
         .join(sketches, F.col("leader") == F.col("_node"))
         .withColumn("b", F.col("_sketch"))
-        .where(differ <= sketch_distance(WORTH_CHECKING))
-        .select(F.col("leader").alias("src"), F.col("node").alias("dst"))
+        .withColumn("differ", differ)
+        .where(F.col("differ") <= sketch_distance(WORTH_CHECKING))
+        .groupBy(F.col("node").alias("dst"))
+        .agg(F.min(F.struct("differ", "leader"))["leader"].alias("src"))
+        .select("src", "dst")
     )
     links = _confirmed(close, docs)
     groups = connected_components(links)
@@ -271,7 +294,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     named = nodes.join(groups, F.col("node") == F.col("_node"), "left").select(
         F.col("same").alias("_same"), F.coalesce("label", "node").alias("component_id")
     )
-    return signed.join(named, F.col("same") == F.col("_same"), "left").select(
+    return signed.select("doc_id", "n", "same").join(named, F.col("same") == F.col("_same"), "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
     )
 
