@@ -65,22 +65,29 @@ def stored_key_ids(stored_properties: DataFrame) -> DataFrame:
 
 
 def stored_candidates(
-    stored_properties: DataFrame, sales: DataFrame, lookup: str, batch_keys: DataFrame | None = None
+    stored_properties: DataFrame,
+    sales: DataFrame,
+    lookup: str,
+    batch_keys: DataFrame | None = None,
+    created: DataFrame | None = None,
 ) -> tuple[DataFrame, list[str]]:
     """Stored IDs a sale may match, and the columns to join them on.
 
     ``lookup="key"`` matches on the address key alone.  ``lookup="postcode"``
     first keeps, per batch, only stored properties whose full postcode occurs
     among that batch's sales (a semi-join on the batch's postcode list).
+    Properties that earlier monthly loads ``created`` match on the key alone.
     """
     keyed = stored_key_ids(stored_properties)
+    if batch_keys is None:
+        batch_keys = sales
     if lookup == "key":
+        if created is not None:
+            keyed = keyed.unionByName(stored_key_ids(created))
         # Semi-join reduction: only stored rows whose key occurs among the
         # sales are grouped, so a monthly run does not shuffle the whole
         # store; the distinct batch keys are small and adaptive execution
         # broadcasts them once their size is measured.
-        if batch_keys is None:
-            batch_keys = sales.select(*KEY)
         batch_keys = batch_keys.select(*KEY).distinct()
         return best_stored_ids(keyed.join(batch_keys, KEY, "left_semi"), KEY), KEY
     if lookup != "postcode":
@@ -90,8 +97,12 @@ def stored_candidates(
         .select("batch", F.col("postcode").alias("Postcode"))
         .distinct()
     )
-    in_batch = keyed.join(batch_postcodes, "Postcode", "inner")
-    return best_stored_ids(in_batch, [*KEY, "batch"]), [*KEY, "batch"]
+    on = [*KEY, "batch"]
+    found = keyed.join(batch_postcodes, "Postcode").select(*on, "PropertyID")
+    if created is not None:
+        again = stored_key_ids(created).join(batch_keys.select(*on).distinct(), KEY)
+        found = found.unionByName(again.select(*on, "PropertyID"))
+    return best_stored_ids(found, on), on
 
 
 def _higher_id(a: Column, b: Column) -> Column:
@@ -105,6 +116,7 @@ def resolve_batches(
     stored_properties: DataFrame,
     counters: DataFrame,
     lookup: str = "key",
+    created_properties: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Match and number all batches of ``sales`` against the stored state.
 
@@ -116,7 +128,7 @@ def resolve_batches(
       from which counters are advanced.
     """
     summary = checkpointed(key_batch_summary(sales))
-    candidates, on = stored_candidates(stored_properties, sales, lookup, batch_keys=summary)
+    candidates, on = stored_candidates(stored_properties, sales, lookup, summary, created_properties)
     kb = summary.join(candidates, on, "left")
 
     first_new = (

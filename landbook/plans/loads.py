@@ -6,9 +6,9 @@ and write the property table, the transaction table and the counters.
 
 Monthly load: read monthly files and the stored state, give sales of known
 properties their stored ID, create numbered properties for unseen addresses
-continuing from the saved counters, and append.  Each batch is committed by
-writing its counters last (see ``PropertyStore``), so a stopped run resumes
-from the last committed batch and a rerun of a batch replaces its own output.
+continuing from the saved counters, and append.  A load is committed as a
+whole once its tables are written (see ``PropertyStore``), so a stopped run
+starts again from the last commit and a rerun of a batch replaces its output.
 
 The two loads share one engine (``resolve_batches``); the historical load is a
 single batch against an empty store.
@@ -77,6 +77,26 @@ def prepare_sales(raw: DataFrame, opts: LoadOptions, batch: str | None = None) -
     return df
 
 
+def write_batches(store: PropertyStore, sales: DataFrame, batches: list[str], lookup: str = "key") -> str:
+    """Write the tables of ``batches`` as a new attempt, which counts once it is committed.
+
+    Keys and numbers continue from all other committed batches, earlier or
+    later ones, so no number is given twice whatever the order of loading.
+    """
+    sales = sales.where(F.col("batch").isin(batches))
+    others = [b for b in store.committed_batches() if b not in batches]
+    stored = store.properties([b for b in others if b == HISTORY_BATCH])
+    created = store.committed_output("properties", [b for b in others if b != HISTORY_BATCH])
+    counters = store.counters(others)
+    new_props, key_ids, numbered = resolve_batches(sales, stored, counters, lookup, created)
+
+    attempt = store.new_attempt()
+    store.write(attempt, "properties", new_props)
+    store.write(attempt, "transactions", transactions_with_ids(sales, key_ids))
+    store.write(attempt, "counters", counter_snapshots(counters, numbered, batches))
+    return attempt
+
+
 def load_batches(
     store: PropertyStore,
     sales: DataFrame,
@@ -86,33 +106,23 @@ def load_batches(
 ) -> list[str]:
     """Load every batch of ``sales`` that the store has not committed.
 
-    Batches are resolved against the state committed before the first one
-    to load.  ``rerun_from`` reloads that batch and all later ones even if
-    they were committed.  ``batches`` names the batch ids when the caller
+    ``rerun_from`` reloads that batch and all later ones even if they were
+    committed, together with every batch loaded after them, whose sales must
+    therefore be given too.  ``batches`` names the batch ids when the caller
     knows them; otherwise they are read from ``sales`` (one small distinct
     query: a batch is a month of data).  Returns the batch ids loaded.
     """
     if batches is None:
         batches = [r["batch"] for r in sales.select("batch").distinct().collect()]
-    wanted = sorted(batches)
-    committed = set(store.committed_batches())
-    pending = [b for b in wanted if b not in committed]
-    if rerun_from is not None:
-        pending = sorted(set(pending) | {b for b in wanted if b >= rerun_from})
-    if not pending:
+    committed = store.committed_batches()
+    todo = {b for b in batches if b not in committed or (rerun_from is not None and b >= rerun_from)}
+    if not todo:
         return []
-    start = pending[0]
-    todo = [b for b in wanted if b >= start]
-    run_sales = sales.where(F.col("batch") >= F.lit(start))
-
-    counters = store.counters(before=start)
-    stored = store.properties(before=start)
-    new_props, key_ids, numbered = resolve_batches(run_sales, stored, counters, lookup)
-
-    store.write_properties(new_props)
-    store.write_transactions(transactions_with_ids(run_sales, key_ids))
-    store.commit_counters(counter_snapshots(counters, numbered, todo))
-    return todo
+    todo |= set(store.loaded_since(todo))
+    if missing := sorted(todo - set(batches)):
+        raise ValueError(f"batches {missing} build on a reloaded one; give their sales too")
+    store.commit(write_batches(store, sales, sorted(todo), lookup), sorted(todo))
+    return sorted(todo)
 
 
 # -- library entry points ---------------------------------------------------
@@ -132,7 +142,9 @@ def monthly_load(store: PropertyStore, monthly: DataFrame, opts: LoadOptions | N
                  rerun_from: str | None = None) -> list[str]:
     """Append the monthly batches of ``monthly`` (one per batch_month)."""
     opts = opts or LoadOptions()
-    return load_batches(store, prepare_sales(monthly, opts), opts.lookup, rerun_from)
+    # months without any sale to load count as loaded too
+    months = [r["batch_month"] for r in monthly.select("batch_month").distinct().collect()]
+    return load_batches(store, prepare_sales(monthly, opts), opts.lookup, rerun_from, months)
 
 
 def loaded_transactions(store: PropertyStore, batch_month: bool = True) -> DataFrame:
@@ -183,11 +195,11 @@ def historical_load_all_regions_job(spark: SparkSession, folder: str) -> DataFra
     return stored_properties(_history_job(spark, folder, "historical_load_all_regions", opts))
 
 
-def seeded_store(spark: SparkSession, folder: str, job: str) -> PropertyStore:
-    """A new store whose base state is the stored tables in ``folder``."""
+def seeded_store(spark: SparkSession, folder: str, job: str, root: str | None = None) -> PropertyStore:
+    """A store, new or at ``root``, whose base state is the stored tables in ``folder``."""
     return PropertyStore(
         spark,
-        run_dir(spark, job),
+        root or run_dir(spark, job),
         base_properties=tables.property_store(spark, folder),
         base_transactions=tables.transaction_store(spark, folder),
         base_counters=tables.id_counters(spark, folder),

@@ -1,18 +1,17 @@
-"""A property store kept as three batch-partitioned Parquet tables.
+"""A property store kept as Parquet tables, one load at a time.
 
 Layout under ``root``::
 
-    properties/batch=<id>/     one row per property created by that batch
-    transactions/batch=<id>/   every sale the batch loaded
-    counters/batch=<id>/       full snapshot of last_seq per outward code
+    properties/attempt=<a>/batch=<id>/     properties that the batch created
+    transactions/attempt=<a>/batch=<id>/   every sale the batch loaded
+    counters/attempt=<a>/batch=<id>/       last_seq of every outward code
+    commits/                               which attempt holds each batch
 
-Plain files give no multi-table transaction, so the counters snapshot is the
-commit marker: a batch counts only once its counters are written, and they
-are written last.  Readers see committed batches only.  A batch that stopped
-half-way left properties or transactions without counters; the next run
-recomputes it and overwrites exactly its partitions (dynamic partition
-overwrite), so a retry never duplicates rows.  IDs are deterministic, which
-makes the retry produce the same rows.
+Every load writes its tables to folders of its own and then commits with one
+small file that names the attempt and its batches.  Readers follow the newest
+record of each batch, so a load that stopped half-way is never seen, a reload
+replaces all of a batch's earlier output at once, and a batch without rows
+counts as loaded too.  Nothing is overwritten or deleted.
 
 An optional base state (properties, transactions, counters from an earlier
 system) sits below all batches and is read in place, never copied.
@@ -20,11 +19,15 @@ system) sits below all batches and is read in place, never copied.
 
 from __future__ import annotations
 
+import operator
+import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from landbook import schema as S
 
@@ -38,8 +41,13 @@ _TABLES = {
 }
 
 
-def _with_batch(schema: StructType) -> StructType:
-    return StructType(schema.fields + [StructField("batch", StringType(), True)])
+_COMMITS = StructType([
+    StructField("batch", StringType()), StructField("attempt", StringType()), StructField("version", LongType())
+])
+
+
+def _with_batch(schema: StructType, *more: str) -> StructType:
+    return StructType(schema.fields + [StructField(c, StringType(), True) for c in ("batch", *more)])
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -56,108 +64,80 @@ class PropertyStore:
     base_properties: DataFrame | None = None
     base_transactions: DataFrame | None = None
     base_counters: DataFrame | None = None
-    _committed: list[str] | None = field(default=None, init=False, repr=False)
+    _log: dict[str, tuple[int, str]] | None = field(default=None, init=False, repr=False)
 
     def _path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
 
-    def _read_all(self, table: str) -> DataFrame | None:
-        path = self._path(table)
-        if not path_exists(self.spark, path):
-            return None
-        return self.spark.read.schema(_with_batch(_TABLES[table])).parquet(path)
-
     # -- commit log -------------------------------------------------------
 
-    def committed_batches(self) -> list[str]:
-        """Batch ids whose counters snapshot exists, ascending.
+    def _commits(self) -> dict[str, tuple[int, str]]:
+        """Version and attempt of every committed batch.
 
-        The list has one entry per load run (a month, or the history), so
-        collecting it is bounded by time, not by data volume.  It is kept
+        There is one record per load and batch (a month, or the history), so
+        collecting them is bounded by time, not by data volume.  They are kept
         until this store commits again (the store has a single writer).
         """
-        if self._committed is None:
-            counters = self._read_all("counters")
-            rows = [] if counters is None else counters.select("batch").distinct().collect()
-            self._committed = sorted(r["batch"] for r in rows)
-        return list(self._committed)
-
-    # -- state as of a point ----------------------------------------------
-
-    def _batches_before(self, table: str, before: str | None) -> DataFrame | None:
-        df = self._read_all(table)
-        if df is None:
-            return None
-        committed = self.committed_batches()
-        keep = [b for b in committed if before is None or b < before]
-        return df.where(F.col("batch").isin(keep))
-
-    def properties(self, before: str | None = None, with_batch: bool = False) -> DataFrame:
-        """Base properties plus those of committed batches below ``before``."""
-        return self._state("properties", self.base_properties, before, with_batch)
-
-    def transactions(self, before: str | None = None, with_batch: bool = False) -> DataFrame:
-        return self._state("transactions", self.base_transactions, before, with_batch)
-
-    def _state(
-        self, table: str, base: DataFrame | None, before: str | None, with_batch: bool
-    ) -> DataFrame:
-        cols = [f.name for f in _TABLES[table].fields]
-        parts = []
-        if base is not None:
-            parts.append(base.select(*cols).withColumn("batch", F.lit(None).cast("string")))
-        own = self._batches_before(table, before)
-        if own is not None:
-            parts.append(own.select(*cols, "batch"))
-        if not parts:
-            empty = self.spark.createDataFrame([], _with_batch(_TABLES[table]))
-            parts.append(empty)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out if with_batch else out.drop("batch")
-
-    def counters(self, before: str | None = None) -> DataFrame:
-        """The latest committed counters snapshot below ``before``.
-
-        Falls back to the base counters, then to an empty table (every code
-        starts at 0).
-        """
-        committed = [b for b in self.committed_batches() if before is None or b < before]
-        if committed:
-            snap = self._read_all("counters")
-            return snap.where(F.col("batch") == committed[-1]).select("outcode", "last_seq")
-        if self.base_counters is not None:
-            return self.base_counters.select("outcode", "last_seq")
-        return self.spark.createDataFrame([], S.COUNTERS)
+        if self._log is None:
+            path, log = self._path("commits"), {}
+            if path_exists(self.spark, path):
+                for r in self.spark.read.schema(_COMMITS).parquet(path).orderBy("version").collect():
+                    log[r["batch"]] = (r["version"], r["attempt"])
+            self._log = log
+        return self._log
 
-    # -- writes -----------------------------------------------------------
-
-    def _write(self, table: str, df: DataFrame) -> None:
+    def committed_batches(self) -> list[str]:
+        """Ids of the committed batches, ascending."""
+        return sorted(self._commits())
+
+    def loaded_since(self, batches: Iterable[str]) -> list[str]:
+        """The first loaded of ``batches`` and all batches loaded after it, which may build on it."""
+        log = self._commits()
+        places = {b: (log[b][0], b) for b in log}
+        known = [places[b] for b in batches if b in places]
+        return [b for b in log if known and places[b] >= min(known)]
+
+    def commit(self, attempt: str, batches: list[str]) -> None:
+        """Make ``attempt`` the one that holds ``batches``."""
+        version = 1 + max((v for v, _ in self._commits().values()), default=0)
+        rows = self.spark.createDataFrame([(b, attempt, version) for b in batches], _COMMITS)
+        self._log = None
+        rows.coalesce(1).write.mode("append").parquet(self._path("commits"))
+
+    # -- tables -------------------------------------------------------------
+
+    def new_attempt(self) -> str:
+        return uuid.uuid4().hex
+
+    def write(self, attempt: str, table: str, df: DataFrame) -> None:
+        """Write a table of an attempt, with its rows' ``batch``."""
         cols = [f.name for f in _TABLES[table].fields]
-        (
-            df.select(*cols, "batch")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(self._path(table))
-        )
-
-    def write_properties(self, df: DataFrame) -> None:
-        self._write("properties", df)
-
-    def write_transactions(self, df: DataFrame) -> None:
-        self._write("transactions", df)
-
-    def commit_counters(self, df: DataFrame) -> None:
-        """Write counters snapshots; this is what commits their batches."""
-        self._committed = None
-        self._write("counters", df)
-        self._committed = None
-
-    def committed_output(self, table: str) -> DataFrame:
-        """Rows this store wrote in committed batches (base not included)."""
-        df = self._batches_before(table, None)
-        if df is None:
-            return self.spark.createDataFrame([], _with_batch(_TABLES[table]))
-        return df
+        df.select(*cols, "batch").write.partitionBy("batch").parquet(f"{self._path(table)}/attempt={attempt}")
+
+    def committed_output(self, table: str, batches: list[str] | None = None) -> DataFrame:
+        """Rows of committed batches (all, or ``batches``), base not included."""
+        held: dict[str, list[str]] = {}
+        for batch in self.committed_batches() if batches is None else batches:
+            held.setdefault(self._commits()[batch][1], []).append(batch)
+        schema = _with_batch(_TABLES[table])
+        if not held:
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(_with_batch(_TABLES[table], "attempt")).parquet(self._path(table))
+        wanted = [(F.col("attempt") == a) & F.col("batch").isin(of) for a, of in held.items()]
+        return rows.where(reduce(operator.or_, wanted)).select(*schema.names)
+
+    def properties(self, batches: list[str] | None = None) -> DataFrame:
+        """Base properties and those of committed batches (all, or ``batches``)."""
+        return self._state("properties", self.base_properties, batches)
+
+    def transactions(self, batches: list[str] | None = None) -> DataFrame:
+        return self._state("transactions", self.base_transactions, batches)
+
+    def counters(self, batches: list[str] | None = None) -> DataFrame:
+        """The highest number of every outward code, by the base and committed batches."""
+        rows = self._state("counters", self.base_counters, batches)
+        return rows.groupBy("outcode").agg(F.max("last_seq").alias("last_seq"))
+
+    def _state(self, table: str, base: DataFrame | None, batches: list[str] | None) -> DataFrame:
+        own = self.committed_output(table, batches).drop("batch")
+        return own if base is None else base.select(*own.columns).unionByName(own)
