@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landbook.plans import addresses
 from landbook.plans import histories
+from landbook.plans import line_loads
 from landbook.plans import loads
 from landbook.plans import market
 from landbook.plans import models
@@ -24,6 +25,7 @@ from landbook.plans import prices
 from landbook.plans import quality
 from landbook.plans import staging
 from landbook.plans import store_checks
+from landbook.plans import store_moves
 from landbook.streaming import jobs as streams
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -91,6 +93,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "new_properties_by_street": monthly_reports.new_properties_by_street_job,
     "stored_postcode_drift": monthly_reports.stored_postcode_drift_job,
     "property_id_lookup": monthly_reports.property_id_lookup_job,
+    "recover_unmatched_sales": monthly_reports.recover_unmatched_sales_job,
+    "load_from_lines": line_loads.load_from_lines_job,
+    "store_compaction": store_moves.store_compaction_job,
+    "store_migration": store_moves.store_migration_job,
     "partitioned_history_export": monthly_reports.partitioned_history_export_job,
     "address_components": addresses.address_components_job,
     "near_duplicate_addresses": addresses.near_duplicate_addresses_job,

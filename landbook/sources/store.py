@@ -1,4 +1,4 @@
-"""A property store kept as Parquet tables, one load at a time.
+"""A property store kept as tables of files, one load at a time.
 
 Layout under ``root``::
 
@@ -14,7 +14,9 @@ replaces all of a batch's earlier output at once, and a batch without rows
 counts as loaded too.  Nothing is overwritten or deleted.
 
 An optional base state (properties, transactions, counters from an earlier
-system) sits below all batches and is read in place, never copied.
+system) sits below all batches and is read in place, until ``copy_to`` writes
+it and all batches into one snapshot.  The tables can use any of Spark's file
+formats; the commit records are Parquet.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ from landbook import schema as S
 
 # Batch id of a full historical load; sorts before every yyyy-MM batch.
 HISTORY_BATCH = "0000-00"
+# Commit record of a snapshot, which holds the base state too.
+SNAPSHOT = "snapshot"
 
 _TABLES = {
     "properties": S.PROPERTIES,
@@ -64,6 +68,8 @@ class PropertyStore:
     base_properties: DataFrame | None = None
     base_transactions: DataFrame | None = None
     base_counters: DataFrame | None = None
+    format: str = "parquet"
+    options: dict[str, str] = field(default_factory=dict)
     _log: dict[str, tuple[int, str]] | None = field(default=None, init=False, repr=False)
 
     def _path(self, table: str) -> str:
@@ -88,14 +94,14 @@ class PropertyStore:
 
     def committed_batches(self) -> list[str]:
         """Ids of the committed batches, ascending."""
-        return sorted(self._commits())
+        return sorted(b for b in self._commits() if b != SNAPSHOT)
 
     def loaded_since(self, batches: Iterable[str]) -> list[str]:
         """The first loaded of ``batches`` and all batches loaded after it, which may build on it."""
         log = self._commits()
         places = {b: (log[b][0], b) for b in log}
         known = [places[b] for b in batches if b in places]
-        return [b for b in log if known and places[b] >= min(known)]
+        return [b for b in self.committed_batches() if known and places[b] >= min(known)]
 
     def commit(self, attempt: str, batches: list[str]) -> None:
         """Make ``attempt`` the one that holds ``batches``."""
@@ -112,7 +118,8 @@ class PropertyStore:
     def write(self, attempt: str, table: str, df: DataFrame) -> None:
         """Write a table of an attempt, with its rows' ``batch``."""
         cols = [f.name for f in _TABLES[table].fields]
-        df.select(*cols, "batch").write.partitionBy("batch").parquet(f"{self._path(table)}/attempt={attempt}")
+        writer = df.select(*cols, "batch").write.partitionBy("batch").format(self.format).options(**self.options)
+        writer.save(f"{self._path(table)}/attempt={attempt}")
 
     def committed_output(self, table: str, batches: list[str] | None = None) -> DataFrame:
         """Rows of committed batches (all, or ``batches``), base not included."""
@@ -122,7 +129,8 @@ class PropertyStore:
         schema = _with_batch(_TABLES[table])
         if not held:
             return self.spark.createDataFrame([], schema)
-        rows = self.spark.read.schema(_with_batch(_TABLES[table], "attempt")).parquet(self._path(table))
+        reader = self.spark.read.schema(_with_batch(_TABLES[table], "attempt")).format(self.format)
+        rows = reader.options(**self.options).load(self._path(table))
         wanted = [(F.col("attempt") == a) & F.col("batch").isin(of) for a, of in held.items()]
         return rows.where(reduce(operator.or_, wanted)).select(*schema.names)
 
@@ -140,4 +148,29 @@ class PropertyStore:
 
     def _state(self, table: str, base: DataFrame | None, batches: list[str] | None) -> DataFrame:
         own = self.committed_output(table, batches).drop("batch")
-        return own if base is None else base.select(*own.columns).unionByName(own)
+        if base is None or SNAPSHOT in self._commits():
+            return own
+        return base.select(*own.columns).unionByName(own)
+
+    # -- snapshots ------------------------------------------------------------
+
+    def copy_to(self, target: PropertyStore) -> None:
+        """Write all this store holds into one snapshot of ``target``, which may be this store.
+
+        Rows keep their batch, and the base state joins the history, so later
+        loads go on as before.  What ``target`` held stays readable until the
+        snapshot is committed, and is then replaced.
+        """
+        attempt = target.new_attempt()
+        bases = {
+            "properties": self.base_properties,
+            "transactions": self.base_transactions,
+            "counters": self.base_counters,
+        }
+        for table, base in bases.items():
+            rows = self.committed_output(table)
+            if base is not None and SNAPSHOT not in self._commits():
+                rows = rows.unionByName(base.withColumn("batch", F.lit(HISTORY_BATCH)).select(*rows.columns))
+            # few files for each batch; a large batch is still split over many tasks
+            target.write(attempt, table, rows.hint("rebalance", "batch"))
+        target.commit(attempt, sorted({*self.committed_batches(), *target.committed_batches(), HISTORY_BATCH, SNAPSHOT}))
