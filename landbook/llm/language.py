@@ -85,12 +85,15 @@ def softmax(scores: np.ndarray) -> np.ndarray:
 def fit(
     rows: list[tuple[str, np.ndarray, np.ndarray]], idf: np.ndarray, epochs: int = 8, rate: float = 1.0, l1: float = 0.02, l2: float = 0.01
 ) -> LanguageModel:
-    """Fit weights to (language, buckets, counts) rows; every fifth row only serves the temperature."""
+    """Fit weights to (language, buckets, counts) rows; every fifth row of a language only serves the temperature."""
     languages = sorted({row[0] for row in rows})
     model = LanguageModel(languages, idf, np.zeros((BUCKETS, len(languages))), np.zeros(len(languages)))
     data = [(languages.index(lang), *model.features(at, counts)) for lang, at, counts in rows]
-    held = data[::5] if len(data) >= 5 * len(languages) else []
-    used = [row for i, row in enumerate(data) if i % 5 or not held]
+    held, used, seen = [], [], [0] * len(languages)
+    for row in data:
+        seen[row[0]] += 1
+        spare = seen[row[0]] % 5 == 0 and len(data) >= 5 * len(languages)
+        (held if spare else used).append(row)
     # z holds gradients corrected by the learning rates, g their squares; the bias is unpenalised
     z, g = np.zeros_like(model.weights), np.zeros_like(model.weights)
     order = np.random.default_rng(7)

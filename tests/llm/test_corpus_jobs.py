@@ -205,6 +205,16 @@ def test_language_of_unseen_texts(spark):
         assert row["lang_pred"] == want[2] and 0 <= row["score"] <= 1
 
 
+def test_every_language_is_learned(spark):
+    # made-up languages, each with words of its own letters, as many texts in each
+    for n in (5, 10):
+        letters = {f"l{k}": "abcdefghijklmnopqrst"[2 * k : 2 * k + 2] for k in range(n)}
+        rows = [(lang, " ".join("".join(RANDOM.choices(of, k=4)) for _ in range(20))) for lang, of in letters.items() for _ in range(12)]
+        table = spark.createDataFrame(rows, "lang string, text string")
+        found = language.identify_languages(table, language.train(table)).collect()
+        assert [r["lang_pred"] for r in found] == [r["lang"] for r in found]
+
+
 def test_ordinal_grades_of_unseen_texts():
     def rated(i):
         grade = i % 3
