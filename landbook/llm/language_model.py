@@ -15,9 +15,10 @@ of whole words that is scored beside it as a baseline.
 1.  *Counts.*  Words are counted over all training documents.  The most
     frequent ones, a fixed number, are broadcast with their counts; all others
     are looked up by a join.
-2.  *Training.*  Every training document gives a stretch of text.  Each task
-    trains on its documents with numpy, starting from shared weights; the
-    results are averaged by their number of windows, and this is done again.
+2.  *Training.*  Training documents are used whole, window after window.  Each
+    task trains on one half of its documents with numpy, starting from shared
+    weights; the results are averaged by their number of windows, and this is
+    done again with the other half.
 3.  *Scoring.*  Documents are laid out in overlapping windows.  The second half
     of a window is scored and the first half is context, so every word is
     scored once.
@@ -33,8 +34,9 @@ from __future__ import annotations
 import base64
 import math
 import os
+import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import repeat
 
 import numpy as np
@@ -53,8 +55,8 @@ END = INPUTS
 CLASSES, WIDTH = 64, 16
 #: Words scored in a window, and as many before them as context.
 STRIDE = 16
-#: Characters of each training document that one round of training uses.
-STRETCH = 400
+#: Words, and bytes of one text, that a training task lays out at a time.
+PORTION, PIECE = 400_000, 1 << 20
 #: Words counted in memory before their counts are handed on.
 COUNTED = 300_000
 
@@ -63,6 +65,29 @@ def words_of(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "replace").lower().split() if text else []
 
 
+def _pieces(text: str | None) -> Iterator[tuple[list[bytes], bool]]:
+    """The words of a text, PIECE bytes or little more at a time, and whether the text ends there."""
+    data, start = (text or "").encode("utf-8", "replace").lower(), 0
+    while cut := re.compile(rb"\s").search(data, start + PIECE):
+        yield data[start : cut.start()].split(), False
+        start = cut.start()
+    yield data[start:].split(), True
+
+
+def _portions(texts: Iterable[str | None]) -> Iterator[tuple[list[list[bytes]], bool]]:
+    """Words of several texts at a time, and whether the last of them ends there or goes on in the next portion."""
+    portion, size = [], 0
+    for text in texts:
+        for words, ends in _pieces(text):
+            portion.append(words)
+            size += len(words) + 1
+            if size > PORTION or not ends:
+                yield portion, ends
+                portion, size = [], 0
+    if portion:
+        yield portion, True
+
+
 def read_subwords(path: str) -> dict[bytes, int]:
     """Ids of the pieces in a rank file that can begin a lower-cased word.
 
@@ -124,11 +149,12 @@ class Attention:
         return odds.reshape(*hidden.shape[:2], CLASSES), hidden, share, back
 
     def gradient(self, inputs: np.ndarray, fresh: np.ndarray, target: np.ndarray) -> np.ndarray:
-        """Of the mean loss over all targets, in the layout of ``weights``."""
+        """Of the mean loss over all targets but those of -1, in the layout of ``weights``."""
         odds, hidden, share, back = self.forward(inputs, fresh, inputs.shape[1])
         wrong = np.exp(odds)
         np.put_along_axis(wrong, target[..., None], np.take_along_axis(wrong, target[..., None], 2) - 1, 2)
-        wrong /= target.size
+        wrong[target < 0] = 0
+        wrong /= max((target >= 0).sum(), 1)
         d_hidden = wrong @ self.out.T
         d_share = d_hidden @ self.value[inputs].transpose(0, 2, 1)
         d_scores = share * (d_share - (share * d_share).sum(axis=2, keepdims=True))
@@ -148,18 +174,31 @@ class Attention:
         ]
         return np.concatenate([p.ravel() for p in parts]).astype(np.float32)
 
-    def train(self, inputs: np.ndarray, fresh: np.ndarray, target: np.ndarray, rate: float, steps: int) -> None:
-        """Adam over the windows in random order, at least ``steps`` times."""
+    def train(self, portions: Iterable[tuple[np.ndarray, ...]], rate: float, steps: int) -> int:
+        """Adam over the windows of each portion in random order; returns their number.
+
+        A single portion is gone over until at least ``steps`` steps are done.
+        """
         mean, square = np.zeros((2, self.SIZE), np.float32)
-        order, step = np.random.default_rng(5), 0
-        while step < steps:
-            for some in np.array_split(order.permutation(len(inputs)), math.ceil(len(inputs) / 64)):
-                g, step = self.gradient(inputs[some], fresh[some], target[some]), step + 1
+        order, step, sizes = np.random.default_rng(5), 0, []
+
+        def go_over(portion: tuple[np.ndarray, ...]) -> None:
+            nonlocal mean, square, step
+            n = len(portion[0])
+            for some in np.array_split(order.permutation(n), math.ceil(n / 64)):
+                g, step = self.gradient(*(part[some] for part in portion)), step + 1
                 mean += 0.1 * (g - mean)
                 square += 0.01 * (g * g - square)
                 scale = rate / (1 - 0.9**step)
                 self.weights -= scale * mean / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
 
+        for portion in portions:
+            go_over(portion)
+            sizes.append(len(portion[0]))
+        while len(sizes) == 1 and step < steps:
+            go_over(portion)
+        return sum(sizes)
+
 
 def classes_of_inputs() -> np.ndarray:
     """Class of each input: frequent ones and the end have their own, the others share some."""
@@ -215,13 +254,37 @@ class Scorer:
             odds[some] = np.take_along_axis(self.model.forward(windows[some], place, STRIDE)[0], target[some], 2)
         return odds.ravel()[: len(inputs)]
 
-    def windows(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Training windows of ``texts``: inputs, text starts, and classes to predict."""
-        inputs, sizes, *_ = self.lay_out(texts)
-        size, n = 2 * STRIDE, len(inputs) // (2 * STRIDE)
-        before = np.insert(inputs[:-1], 0, END)
-        start = _text_starts(sizes)[: n * size].reshape(n, size) - size * np.arange(n)[:, None]
-        return before[: n * size].reshape(n, size), start, classes_of_inputs()[inputs[: n * size]].reshape(n, size)
+    def windows(self, texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Training windows over whole texts, in portions: inputs, text starts, and classes to predict.
+
+        Windows follow each other without a gap, also from one portion to the
+        next; the class is -1 where the last one is filled up.
+        """
+        size, class_of = 2 * STRIDE, classes_of_inputs()
+        rows, at = np.zeros((3, 0), np.int64), 0  # inputs, starts and classes not handed on yet, and their place
+        last, begun = END, 0
+
+        def cut(n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            inputs, start, target = rows[:, : n * size].reshape(3, n, size)
+            return inputs, start - at - size * np.arange(n)[:, None], target
+
+        for portion, ends in _portions(texts):
+            inputs, sizes, *_ = self.lay_out(portion)
+            if not ends:
+                inputs, sizes[-1] = inputs[:-1], sizes[-1] - 1
+            place = at + rows.shape[1]
+            starts = np.cumsum(sizes) - sizes + place
+            starts[0] = begun
+            begun = place + len(inputs) if ends else starts[-1]
+            before = np.append(last, inputs)
+            last = before[-1]
+            rows = np.hstack([rows, [before[:-1], np.repeat(starts, sizes), class_of[inputs]]])
+            if n := rows.shape[1] // size:
+                yield cut(n)
+                rows, at = rows[:, n * size :], at + n * size
+        if pad := -rows.shape[1] % size:
+            rows = np.hstack([rows, np.repeat([[END], [0], [-1]], pad, axis=1)])
+            yield cut(1)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -271,24 +334,13 @@ def _most_frequent(counts: DataFrame) -> DataFrame:
     return counts.where(step >= least) if least is not None else counts.limit(0)
 
 
-def _trainer(shared, steps: int, rate: float, turn: int):
+def _trainer(shared, steps: int, rate: float):
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer, parts = Scorer(**shared.value), []
-        for batch in batches:
-            texts = []
-            for text in batch["text"].to_pylist():
-                # one turn sees a text's end, the next one its middle
-                spare = max(len(text or "") - STRETCH, 0)
-                start = spare if turn % 2 == 0 else spare // 2
-                texts.append(words_of((text or "")[start : start + STRETCH])[1 if start else 0 :])
-            parts.append(scorer.windows(texts))
-        parts = [np.concatenate(p) for p in zip(*parts)] if parts else []
-        if parts and len(parts[0]):
-            model = Attention(scorer.model.weights.copy())
-            model.train(*parts, rate, steps)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([len(parts[0])]), pa.array([model.weights.tobytes()])], ["n", "weights"]
-            )
+        scorer = Scorer(**shared.value)
+        model = Attention(scorer.model.weights.copy())
+        texts = (text.as_py() for batch in batches for text in batch["text"])
+        if n := model.train(scorer.windows(texts), rate, steps):
+            yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([model.weights.tobytes()])], ["n", "weights"])
 
     return train
 
@@ -334,10 +386,11 @@ def train(docs: DataFrame, subwords: dict[bytes, int], rounds: int = 2) -> tuple
         "weights": Attention.start(odds / odds.sum()).weights,
     }
     for turn in range(rounds):
-        # small corpora go over their stretches several times
+        # small corpora go over their texts several times
         steps = max(1, 40_000 // (16 * max(n_docs, 1)) * 16)
-        task = _trainer(context.broadcast(values), steps, 0.02 / (1 + 3 * turn), turn)
-        trained = docs.select("text").mapInArrow(task, "n bigint, weights binary")
+        task = _trainer(context.broadcast(values), steps, 0.02 / (1 + 3 * turn))
+        part = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == turn)
+        trained = part.mapInArrow(task, "n bigint, weights binary")
         some = trained.groupBy(F.pmod(F.xxhash64("weights"), F.lit(16))).applyInArrow(_averaged, "n bigint, weights binary")
         parts = some.collect()  # sixteen averages at most
         if parts:
