@@ -27,8 +27,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landbook.llm.tables import saved
 from landbook.operators.components import connected_components
-from landbook.session import checkpointed
 
 #: The tags by which a page names the address to use instead of its own, and what holds it in the tag.
 CANONICAL = r"""(?i)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>"""
@@ -108,11 +108,11 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     if redirects is not None:
         links = links.unionByName(redirects.select("src", "dst").where("src is not null and dst is not null"))
     ends = [F.struct(url_key(F.col(c)).alias("key"), url_host(F.col(c)).alias("host"), url_path(F.col(c)).alias("path")) for c in ("src", "dst")]
-    links = checkpointed(links.select(ends[0].alias("a"), ends[1].alias("b")).where("a.key != b.key").distinct())
+    links = saved(links.select(ends[0].alias("a"), ends[1].alias("b")).where("a.key != b.key").distinct(), "url_links")
 
     found = pages.select("page_id", url_key(F.col("url")).alias("key"), url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     urls = found.select("key", "host", "path").unionByName(links.select("a.*")).unionByName(links.select("b.*"))
-    ruled = checkpointed(match_rules(urls.where("key is not null").dropDuplicates(["key"]), rules))
+    ruled = saved(match_rules(urls.where("key is not null").dropDuplicates(["key"]), rules), "url_rules")
 
     groups = connected_components(links.select(F.col("a.key").alias("src"), F.col("b.key").alias("dst")))
     has = lambda verdict: F.max(F.col("verdict") == verdict)
