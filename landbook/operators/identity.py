@@ -44,11 +44,12 @@ def key_batch_summary(sales: DataFrame) -> DataFrame:
     """One row per (key, batch): earliest sale date and latest sale's place.
 
     The place fields come together from the sale with the greatest
-    (date_of_transfer, transaction_id), so they never mix two sales.
+    (date_of_transfer, transaction_id, place fields), so they never mix two
+    sales and do not depend on the order of rows.
     """
     return sales.groupBy(*KEY, "batch").agg(
         F.min("date_of_transfer").alias("first_date"),
-        F.max_by(F.struct(*LATEST_ATTRS), recency()).alias("latest"),
+        F.max_by(F.struct(*LATEST_ATTRS), F.struct(recency(), *LATEST_ATTRS)).alias("latest"),
     )
 
 
@@ -123,7 +124,7 @@ def resolve_batches(
     Returns ``(new_properties, key_ids, numbered)``:
 
     * ``new_properties``: property rows to append, with ``batch``;
-    * ``key_ids``: (KEY, batch, PropertyID) for every key of every batch;
+    * ``key_ids``: (KEY, batch, PropertyID, latest) for every key of every batch;
     * ``numbered``: new keys with their outward code, batch and ``seq``,
       from which counters are advanced.
     """
@@ -168,6 +169,7 @@ def resolve_batches(
     key_ids = kb.join(created, KEY, "left").select(
         *KEY,
         "batch",
+        "latest",
         F.when(created_id.isNull() | (F.col("batch") < F.col("new_batch")), stored_id)
         .when(F.col("batch") == F.col("new_batch"), created_id)
         .otherwise(_higher_id(stored_id, created_id))
@@ -176,6 +178,23 @@ def resolve_batches(
     return new_properties, key_ids, numbered.select("outcode", "batch", "seq")
 
 
+def uses_of(key_ids: DataFrame) -> DataFrame:
+    """The address keys of every batch with their latest place, as the store keeps them."""
+    place = {"Postcode": "postcode", "TownCity": "town_city", "District": "district", "County": "county"}
+    return key_ids.select(*KEY, *[F.col(f"latest.{c}").alias(name) for name, c in place.items()], "batch")
+
+
+def settle_properties(created: DataFrame, uses: DataFrame) -> DataFrame:
+    """The ``created`` properties whose key is still used, with the first batch that uses it.
+
+    Their place fields come from that batch; their IDs stay.
+    """
+    place = ["Postcode", "TownCity", "District", "County"]
+    first = uses.groupBy(*KEY).agg(F.min_by(F.struct("batch", *place), "batch").alias("first"))
+    keyed = with_stored_key(created.select("PropertyID", "PAON", "SAON", "Street", "Locality", "Postcode"))
+    return keyed.drop("Postcode").join(first, KEY).select("PropertyID", "PAON", "SAON", "Street", "Locality", "first.*")
+
+
 def counter_snapshots(counters: DataFrame, numbered: DataFrame, batches: list[str]) -> DataFrame:
     """Full counters snapshot after each batch, with a ``batch`` column.
 
@@ -200,7 +219,7 @@ def counter_snapshots(counters: DataFrame, numbered: DataFrame, batches: list[st
 
 def transactions_with_ids(sales: DataFrame, key_ids: DataFrame) -> DataFrame:
     """Every sale with its PropertyID, in the stored transaction layout."""
-    return sales.join(key_ids, [*KEY, "batch"]).select(
+    return sales.join(key_ids.drop("latest"), [*KEY, "batch"]).select(
         "PropertyID",
         F.col("transaction_id").alias("Tran_uid"),
         F.col("price").alias("Price"),

@@ -26,7 +26,9 @@ from landbook.functions.address import has_usable_outcode, with_property_key
 from landbook.operators.identity import (
     counter_snapshots,
     resolve_batches,
+    settle_properties,
     transactions_with_ids,
+    uses_of,
 )
 from landbook.session import run_dir
 from landbook.sources import tables
@@ -77,23 +79,37 @@ def prepare_sales(raw: DataFrame, opts: LoadOptions, batch: str | None = None) -
     return df
 
 
-def write_batches(store: PropertyStore, sales: DataFrame, batches: list[str], lookup: str = "key") -> str:
+def write_batches(
+    store: PropertyStore, sales: DataFrame, batches: list[str], lookup: str = "key", keep_ids: bool = False
+) -> str:
     """Write the tables of ``batches`` as a new attempt, which counts once it is committed.
 
     Keys and numbers continue from all other committed batches, earlier or
     later ones, so no number is given twice whatever the order of loading.
+    With ``keep_ids`` they also continue from earlier editions of
+    ``batches``, and the attempt holds the created properties of all months:
+    those whose key some month still uses.
     """
     sales = sales.where(F.col("batch").isin(batches))
-    others = [b for b in store.committed_batches() if b not in batches]
+    committed = store.committed_batches()
+    others = [b for b in committed if b not in batches]
+    months = [b for b in store.committed_batches("properties") if b != HISTORY_BATCH and (keep_ids or b in others)]
     stored = store.properties([b for b in others if b == HISTORY_BATCH])
-    created = store.committed_output("properties", [b for b in others if b != HISTORY_BATCH])
-    counters = store.counters(others)
+    created = store.committed_output("properties", months)
+    # a withdrawn batch has left the others, but its numbers stay taken
+    counted = [b for b in store.committed_batches("counters") if keep_ids or b not in committed or b in others]
+    counters = store.counters(counted)
     new_props, key_ids, numbered = resolve_batches(sales, stored, counters, lookup, created)
 
-    attempt = store.new_attempt()
+    attempt, uses = store.new_attempt(), uses_of(key_ids)
+    if keep_ids:
+        known = store.committed_output("uses", [b for b in others if b != HISTORY_BATCH])
+        new_props = settle_properties(created.unionByName(new_props), uses.unionByName(known))
     store.write(attempt, "properties", new_props)
     store.write(attempt, "transactions", transactions_with_ids(sales, key_ids))
     store.write(attempt, "counters", counter_snapshots(counters, numbered, batches))
+    if batches != [HISTORY_BATCH]:
+        store.write(attempt, "uses", uses)
     return attempt
 
 
@@ -103,12 +119,16 @@ def load_batches(
     lookup: str = "key",
     rerun_from: str | None = None,
     batches: list[str] | None = None,
+    keep_ids: bool = False,
 ) -> list[str]:
     """Load every batch of ``sales`` that the store has not committed.
 
-    ``rerun_from`` reloads that batch and all later ones even if they were
-    committed, together with every batch loaded after them, whose sales must
-    therefore be given too.  ``batches`` names the batch ids when the caller
+    ``rerun_from`` loads that batch and all later ones again even if they
+    were committed.  If ``sales`` has every batch that was loaded since, they
+    are all loaded anew and numbered as by one ordered load.  If not, or with
+    ``keep_ids``, only the given batches are replaced: every key keeps its ID,
+    new ones are numbered from the counters as they stand, and no other
+    batch's sales change.  ``batches`` names the batch ids when the caller
     knows them; otherwise they are read from ``sales`` (one small distinct
     query: a batch is a month of data).  Returns the batch ids loaded.
     """
@@ -118,10 +138,13 @@ def load_batches(
     todo = {b for b in batches if b not in committed or (rerun_from is not None and b >= rerun_from)}
     if not todo:
         return []
-    todo |= set(store.loaded_since(todo))
-    if missing := sorted(todo - set(batches)):
-        raise ValueError(f"batches {missing} build on a reloaded one; give their sales too")
-    store.commit(write_batches(store, sales, sorted(todo), lookup), sorted(todo))
+    since = set(store.loaded_since(todo))
+    keep_ids = (keep_ids and bool(since)) or not since <= set(batches)
+    if not keep_ids:
+        todo |= since
+    attempt = write_batches(store, sales, sorted(todo), lookup, keep_ids)
+    settled = set(committed) - todo - {HISTORY_BATCH} if keep_ids else ()
+    store.commit(attempt, sorted(todo), sorted(settled))
     return sorted(todo)
 
 
@@ -147,6 +170,35 @@ def monthly_load(store: PropertyStore, monthly: DataFrame, opts: LoadOptions | N
     return load_batches(store, prepare_sales(monthly, opts), opts.lookup, rerun_from, months)
 
 
+def reload_months(store: PropertyStore, monthly: DataFrame, opts: LoadOptions | None = None) -> list[str]:
+    """Replace months by their corrected files, given only these, however long ago they were loaded.
+
+    Known addresses keep their IDs, those of the faulty edition too, and
+    properties that no month uses any more leave the store.
+    """
+    opts = opts or LoadOptions()
+    months = [r["batch_month"] for r in monthly.select("batch_month").distinct().collect()]
+    return load_batches(store, prepare_sales(monthly, opts), opts.lookup, min(months, default=None), months, True)
+
+
+def withdraw_months(store: PropertyStore, months: list[str]) -> list[str]:
+    """Take the sales of ``months`` back out of the store; returns the months that it held.
+
+    Created properties stay as long as another month has their address, and
+    keep their ID; the counters stay too.  All of it counts from one commit
+    on, so a withdrawal that stopped can be run again.
+    """
+    gone = [b for b in store.committed_batches() if b in months and b != HISTORY_BATCH]
+    if not gone:
+        return []
+    left = [b for b in store.committed_batches() if b not in gone and b != HISTORY_BATCH]
+    created = store.committed_output("properties", [*gone, *left])
+    attempt = store.new_attempt()
+    store.write(attempt, "properties", settle_properties(created, store.committed_output("uses", left)))
+    store.commit(attempt, settled=left, withdrawn=gone)
+    return gone
+
+
 def loaded_transactions(store: PropertyStore, batch_month: bool = True) -> DataFrame:
     """Transactions the store's own batches wrote, with their batch month."""
     tx = store.committed_output("transactions")
@@ -252,3 +304,11 @@ def history_then_months_job(spark: SparkSession, folder: str) -> DataFrame:
     monthly_load(store, tables.pp_monthly(spark, folder), LoadOptions())
     return stored_properties(store)
 
+
+def withdraw_batch_job(spark: SparkSession, folder: str, month: str = "2023-03") -> DataFrame:
+    """Load all months, take one back out, and return the created properties that stay."""
+    store = seeded_store(spark, folder, "withdraw_batch")
+    monthly_load(store, tables.pp_monthly(spark, folder))
+    withdraw_months(store, [month])
+    created = store.committed_output("properties")
+    return created.select(*S.PROPERTY_COLUMNS, F.col("batch").alias("batch_month"))

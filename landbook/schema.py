@@ -5,7 +5,6 @@ layout drifts fails at the scan instead of silently changing types.
 """
 
 from pyspark.sql.types import (
-    ArrayType,
     LongType,
     StringType,
     StructField,
@@ -108,6 +107,13 @@ COUNTERS = StructType(
     [StructField("outcode", StringType(), True), StructField("last_seq", LongType(), True)]
 )
 
+# Address keys that a monthly batch has sales of, with the place fields of the latest one.
+USES = StructType(
+    _strings(
+        "paon", "saon", "street", "locality", "outcode", "Postcode", "TownCity", "District", "County"
+    )
+)
+
 PROPERTY_COLUMNS = [f.name for f in PROPERTIES.fields]
 TRANSACTION_COLUMNS = [f.name for f in TRANSACTIONS.fields]
 
@@ -115,16 +121,6 @@ TRANSACTION_COLUMNS = [f.name for f in TRANSACTIONS.fields]
 # the stored transaction fields.
 LOADED_TRANSACTION_COLUMNS = ["batch_month"] + TRANSACTION_COLUMNS
 
-SALE_STRUCT = ArrayType(
-    StructType(
-        [
-            StructField("date_of_transfer", StringType(), True),
-            StructField("transaction_id", StringType(), True),
-            StructField("price", LongType(), True),
-        ]
-    )
-)
-
 __all__ = [
     "COUNTERS",
     "LOADED_TRANSACTION_COLUMNS",
@@ -134,9 +130,9 @@ __all__ = [
     "PROPERTIES",
     "PROPERTY_COLUMNS",
     "RECORD_FIELDS",
-    "SALE_STRUCT",
     "STAGED",
     "STAGED_VALUE",
     "TRANSACTIONS",
     "TRANSACTION_COLUMNS",
+    "USES",
 ]
