@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from landbook.plans import addresses
+from landbook.plans import comparables
 from landbook.plans import histories
 from landbook.plans import line_loads
 from landbook.plans import loads
@@ -26,6 +27,7 @@ from landbook.plans import quality
 from landbook.plans import staging
 from landbook.plans import store_checks
 from landbook.plans import store_moves
+from landbook.plans import store_repair
 from landbook.streaming import jobs as streams
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -40,6 +42,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "history_then_months": loads.history_then_months_job,
     "historical_load_counters": loads.historical_load_counters_job,
     "monthly_load_counters": loads.monthly_load_counters_job,
+    "withdraw_batch": loads.withdraw_batch_job,
     "monthly_stage": staging.monthly_stage_job,
     "monthly_from_staged": staging.monthly_from_staged_job,
     "split_property_key": staging.split_property_key_job,
@@ -96,7 +99,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "recover_unmatched_sales": monthly_reports.recover_unmatched_sales_job,
     "load_from_lines": line_loads.load_from_lines_job,
     "store_compaction": store_moves.store_compaction_job,
+    "store_repair": store_repair.store_repair_job,
     "store_migration": store_moves.store_migration_job,
+    "comparable_sales": comparables.comparable_sales_job,
     "partitioned_history_export": monthly_reports.partitioned_history_export_job,
     "address_components": addresses.address_components_job,
     "near_duplicate_addresses": addresses.near_duplicate_addresses_job,

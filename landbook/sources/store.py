@@ -182,28 +182,32 @@ class PropertyStore:
 
     # -- snapshots ------------------------------------------------------------
 
-    def copy_to(self, target: PropertyStore) -> None:
+    def rows(self, table: str) -> DataFrame:
+        """All rows of ``table`` with their batch, the base state counting as history."""
+        rows = self.committed_output(table)
+        base = {
+            "properties": self.base_properties,
+            "transactions": self.base_transactions,
+            "counters": self.base_counters,
+        }.get(table)
+        if base is not None and SNAPSHOT not in self._commits()[table]:
+            rows = rows.unionByName(base.withColumn("batch", F.lit(HISTORY_BATCH)).select(*rows.columns))
+        # numbers that withdrawn batches issued stay taken
+        gone = [b for b in self.committed_batches(table) if b not in self.committed_batches()]
+        return rows.withColumn("batch", F.when(F.col("batch").isin(gone), HISTORY_BATCH).otherwise(F.col("batch")))
+
+    def copy_to(self, target: PropertyStore, changed: dict[str, DataFrame] | None = None) -> None:
         """Write all this store holds into one snapshot of ``target``, which may be this store.
 
         Rows keep their batch, and the base state joins the history, so later
         loads go on as before.  What ``target`` held stays readable until the
-        snapshot is committed, and is then replaced.
+        snapshot is committed, and is then replaced.  Tables in ``changed``
+        take the place of this store's own.
         """
         attempt = target.new_attempt()
-        bases = {
-            "properties": self.base_properties,
-            "transactions": self.base_transactions,
-            "counters": self.base_counters,
-            "uses": None,
-        }
-        for table, base in bases.items():
-            rows = self.committed_output(table)
-            if base is not None and SNAPSHOT not in self._commits()[table]:
-                rows = rows.unionByName(base.withColumn("batch", F.lit(HISTORY_BATCH)).select(*rows.columns))
-            # numbers that withdrawn batches issued stay taken
-            gone = [b for b in self.committed_batches(table) if b not in self.committed_batches()]
-            rows = rows.withColumn("batch", F.when(F.col("batch").isin(gone), HISTORY_BATCH).otherwise(F.col("batch")))
+        for table in _TABLES:
+            rows = (changed or {}).get(table)
             # few files for each batch; a large batch is still split over many tasks
-            target.write(attempt, table, rows.hint("rebalance", "batch"))
+            target.write(attempt, table, (self.rows(table) if rows is None else rows).hint("rebalance", "batch"))
         held = {*self.committed_batches(), *target.committed_batches(), HISTORY_BATCH, SNAPSHOT}
         target.commit(attempt, sorted(held), places={HISTORY_BATCH: (0, HISTORY_BATCH), **self._places()})
