@@ -24,6 +24,7 @@ from landbook.plans import models
 from landbook.plans import monthly_reports
 from landbook.plans import prices
 from landbook.plans import quality
+from landbook.plans import revisions
 from landbook.plans import staging
 from landbook.plans import store_checks
 from landbook.plans import store_moves
@@ -102,6 +103,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "store_repair": store_repair.store_repair_job,
     "store_migration": store_moves.store_migration_job,
     "comparable_sales": comparables.comparable_sales_job,
+    "price_statistics_revisions": revisions.price_statistics_revisions_job,
     "partitioned_history_export": monthly_reports.partitioned_history_export_job,
     "address_components": addresses.address_components_job,
     "near_duplicate_addresses": addresses.near_duplicate_addresses_job,
