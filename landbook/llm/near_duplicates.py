@@ -9,17 +9,19 @@ similarity of 0.75 or more; linked documents form groups.
     bitmap in which every sample flips one bit.  The bits in which two sketches
     differ tell how many samples differ, most precisely for similar sets.
 2.  Documents with equal sets are collapsed into one node.
-3.  In every bucket of a band the sketch of the node with the smallest id is
-    compared with the others'.  Each node is then checked on the full sets
-    against the closest of these.  The links found join most nodes, with one
+3.  In every bucket of a band the node with the smallest id leads.  Each node is
+    checked, by sketch and then on the full sets, against the leader that it
+    shares most buckets with.  The links found join most nodes, with one
     pair per node instead of all pairs.
 4.  In buckets that still hold nodes of different groups, these are compared
     across groups in blocks, by sketch and then on the full sets, so that no
     link is missed because neither end was the smallest.  A first pass takes
     the closest pair of every two groups only, a second one all pairs that are
-    still in two groups.  A second bitmap, of the whole set, rules out most
-    pairs just below the limit: two bitmaps never differ in more bits than the
-    sets do in shingles, so no link is lost by it.
+    still in two groups.  The largest group of a bucket stays in place and only
+    meets the strangers in it.  Bitmaps of the whole set, short ones first and
+    then ones that grow with the text, rule out most pairs just below the limit:
+    two bitmaps never differ in more bits than the sets do in shingles, so no
+    link is lost by them.
 
 Defined results for unusual rows: a document without words or text has no
 shingles and no links; one with fewer than five words has its whole text as a
@@ -202,19 +204,62 @@ def _compare_blocks(batches: Iterator[pa.RecordBatch], closest: bool) -> Iterato
         yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["src", "dst"])
 
 
+_WIDE = T.StructType().add("n", T.LongType()).add("bits", T.BinaryType())
+
+
 def _with_end(batches: Iterator) -> Iterator:
     yield from batches
     yield None
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (src, dst) whose documents are linked on their full sets."""
-    pairs = checkpointed(pairs.distinct())
+@F.arrow_udf(_WIDE)
+def wide_bitmap(texts: pa.Array) -> pa.Array:
+    """Bitmap of the parity of a text's shingles on four to eight bits for each."""
+    out = []
+    for text in texts:
+        found = shingles(text.as_py())
+        bits = max(1024, 1 << int(4 * len(found)).bit_length())
+        odd = np.bincount((found & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+        out.append({"n": len(found), "bits": np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()})
+    return pa.array(out, pa.struct([("n", pa.int64()), ("bits", pa.binary())]))
+
+
+@F.arrow_udf(T.BooleanType())
+def may_be_linked(left: pa.Array, right: pa.Array) -> pa.Array:
+    """False if two bitmaps differ in more bits than the shingles of linked texts can."""
+    out = []
+    for x, y in zip(left.to_pylist(), right.to_pylist()):
+        a, b = sorted((np.frombuffer(side["bits"], np.uint64) for side in (x, y)), key=len)
+        # a longer bitmap folds into a shorter one
+        differ = int(np.bitwise_count(a ^ np.bitwise_xor.reduce(b.reshape(-1, len(a)), axis=0)).sum())
+        out.append(differ * sum(LINKED) <= (x["n"] + y["n"]) * (LINKED[1] - LINKED[0]))
+    return pa.array(out, pa.bool_())
+
+
+def _both_ends(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
+    """``pairs`` with ``column`` of both documents as left and right."""
+    right = pairs.join(values.select(F.col("doc_id").alias("dst"), F.col(column).alias("right")), "dst")
+    return right.join(values.select(F.col("doc_id").alias("src"), F.col(column).alias("left")), "src")
+
+
+def _with_id(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     ids = pairs.select(F.col("src").alias("doc_id")).union(pairs.select("dst")).distinct()
-    texts = checkpointed(docs.join(ids, "doc_id", "left_semi"))
-    right = pairs.join(texts.select(F.col("doc_id").alias("dst"), F.col("text").alias("right")), "dst")
-    both = right.join(texts.select(F.col("doc_id").alias("src"), F.col("text").alias("left")), "src")
-    return checkpointed(both.where(linked("left", "right")).select("src", "dst").distinct())
+    return docs.join(ids, "doc_id", "left_semi")
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, many: bool = True) -> DataFrame:
+    """The pairs (src, dst) whose documents are linked on their full sets.
+
+    Where a document may have ``many`` pairs, bitmaps that are much smaller
+    than the texts rule most of the others out first.
+    """
+    pairs = checkpointed(pairs.distinct())
+    if many:
+        bitmaps = checkpointed(_with_id(docs, pairs).select("doc_id", wide_bitmap("text").alias("wide")))
+        pairs = _both_ends(pairs, bitmaps, "wide").where(may_be_linked("left", "right"))
+        pairs = checkpointed(pairs.select("src", "dst").distinct())
+    texts = checkpointed(_with_id(docs, pairs))
+    return checkpointed(_both_ends(pairs, texts, "text").where(linked("left", "right")).select("src", "dst").distinct())
 
 
 def _crossing_pairs(nodes: DataFrame, groups: DataFrame, closest: bool) -> DataFrame:
@@ -225,17 +270,28 @@ def _crossing_pairs(nodes: DataFrame, groups: DataFrame, closest: bool) -> DataF
     )
     grouped = checkpointed(grouped)
     placed = grouped.select("node", "group", F.explode("bands").alias("bucket"))
+    sizes = placed.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("size"))
     open_buckets = (
-        placed.groupBy("bucket")
-        .agg(F.count(F.lit(1)).alias("size"), F.min("group").alias("low"), F.max("group").alias("high"))
-        .where("low != high")
-        .select("bucket", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
+        sizes.groupBy("bucket")
+        .agg(F.max_by("group", F.struct("size", "group")).alias("main"), F.max("size").alias("most"), F.sum("size").alias("all"))
+        .where("all > most")
+        .select(
+            "bucket",
+            "main",
+            F.ceil((F.col("all") - F.col("most")) / BLOCK).cast("int").alias("strange"),
+            F.ceil(F.col("most") / BLOCK).cast("int").alias("usual"),
+        )
+    )
+    # members of the main group only meet the blocks of strangers, which meet all blocks
+    stranger = F.col("group") != F.col("main")
+    block = F.when(stranger, F.pmod(F.xxhash64("node"), F.col("strange"))).otherwise(
+        F.col("strange") + F.pmod(F.xxhash64("node"), F.col("usual"))
     )
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    met = F.col("strange") + F.when(stranger, F.col("usual")).otherwise(0)
     spread = (
         placed.join(open_buckets, "bucket")
-        .withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("block", block.cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
         .select(
             "bucket",
             F.least("block", "other").alias("row"),
@@ -268,23 +324,22 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     bucketed = nodes.select("node", F.explode("bands").alias("bucket"))
     leaders = bucketed.groupBy("bucket").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("size"))
     leaders = leaders.where(F.col("size") > 1)
-    stars = bucketed.join(leaders, "bucket").where("node != leader").select("leader", "node").distinct()
+    # the leader that a node meets in most buckets is the most similar one
+    closest = bucketed.join(leaders, "bucket").where("node != leader")
+    closest = closest.groupBy("node").agg(F.mode("leader", True).alias("leader"))
     sketches = nodes.select(F.col("node").alias("_node"), F.col("sketch").alias("_sketch"))
     differ = F.aggregate(
         F.zip_with("a", "b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits
     )
     close = (
-        stars.join(sketches, F.col("node") == F.col("_node"))
+        closest.join(sketches, F.col("node") == F.col("_node"))
         .select("leader", "node", F.col("_sketch").alias("a"))
         .join(sketches, F.col("leader") == F.col("_node"))
         .withColumn("b", F.col("_sketch"))
-        .withColumn("differ", differ)
-        .where(F.col("differ") <= sketch_distance(WORTH_CHECKING))
-        .groupBy(F.col("node").alias("dst"))
-        .agg(F.min(F.struct("differ", "leader"))["leader"].alias("src"))
-        .select("src", "dst")
+        .where(differ <= sketch_distance(WORTH_CHECKING))
+        .select(F.col("leader").alias("src"), F.col("node").alias("dst"))
     )
-    links = _confirmed(close, docs)
+    links = _confirmed(close, docs, many=False)
     groups = connected_components(links)
     # closest pairs first: the links among them join most groups, which leaves few pairs to the full comparison
     for closest in (True, False):
