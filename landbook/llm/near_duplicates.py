@@ -262,14 +262,13 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, many: bool = True) -> DataFram
     return checkpointed(_both_ends(pairs, texts, "text").where(linked("left", "right")).select("src", "dst").distinct())
 
 
-def _crossing_pairs(nodes: DataFrame, groups: DataFrame, closest: bool) -> DataFrame:
+def _crossing_pairs(nodes: DataFrame, shared: DataFrame, groups: DataFrame, closest: bool) -> DataFrame:
     """Pairs (src, dst) of nodes that share a bucket, not a group, and have close sketches."""
     groups = groups.select(F.col("node").alias("_node"), "label")
-    grouped = nodes.join(groups, F.col("node") == F.col("_node"), "left").select(
-        "node", F.coalesce("label", "node").alias("group"), "n", "bands", "sketch", "whole"
+    placed = shared.join(groups, F.col("node") == F.col("_node"), "left").select(
+        "node", F.coalesce("label", "node").alias("group"), "bucket"
     )
-    grouped = checkpointed(grouped)
-    placed = grouped.select("node", "group", F.explode("bands").alias("bucket"))
+    placed = checkpointed(placed)
     sizes = placed.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("size"))
     open_buckets = (
         sizes.groupBy("bucket")
@@ -300,7 +299,7 @@ def _crossing_pairs(nodes: DataFrame, groups: DataFrame, closest: bool) -> DataF
             "node",
             "group",
         )
-        .join(grouped.select("node", "n", "sketch", "whole"), "node")
+        .join(nodes.select("node", "n", "sketch", "whole"), "node")
         .repartition("bucket", "row", "column")
         .sortWithinPartitions("bucket", "row", "column")
     )
@@ -323,10 +322,10 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     )
     bucketed = nodes.select("node", F.explode("bands").alias("bucket"))
     leaders = bucketed.groupBy("bucket").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("size"))
-    leaders = leaders.where(F.col("size") > 1)
+    # most buckets hold one node and are done with
+    shared = checkpointed(bucketed.join(leaders.where("size > 1").drop("size"), "bucket"))
     # the leader that a node meets in most buckets is the most similar one
-    closest = bucketed.join(leaders, "bucket").where("node != leader")
-    closest = closest.groupBy("node").agg(F.mode("leader", True).alias("leader"))
+    closest = shared.where("node != leader").groupBy("node").agg(F.mode("leader", True).alias("leader"))
     sketches = nodes.select(F.col("node").alias("_node"), F.col("sketch").alias("_sketch"))
     differ = F.aggregate(
         F.zip_with("a", "b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits
@@ -343,7 +342,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     groups = connected_components(links)
     # closest pairs first: the links among them join most groups, which leaves few pairs to the full comparison
     for closest in (True, False):
-        links = links.union(_confirmed(_crossing_pairs(nodes, groups, closest), docs))
+        links = links.union(_confirmed(_crossing_pairs(nodes, shared, groups, closest), docs))
         groups = connected_components(links)
     groups = groups.select(F.col("node").alias("_node"), "label")
     named = nodes.join(groups, F.col("node") == F.col("_node"), "left").select(
