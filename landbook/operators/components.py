@@ -38,12 +38,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # jumping first leaves the aggregation last, so a checkpoint is laid out by node
         ahead = labels.select(F.col("node").alias("via"), F.col("label").alias("ahead"))
         jumped = labels.join(ahead, F.col("label") == F.col("via"), "left").select(
-            "node", F.least("label", F.coalesce("ahead", "label")).alias("label")
+            "node", F.least("label", F.coalesce("ahead", "label")).alias("label"), F.col("label").alias("was")
         )
         known = jumped.select(F.col("node").alias("dst"), "label")
         neighbour = both.join(known, "dst").select(F.col("src").alias("node"), "label")
-        new = checkpointed(jumped.unionByName(neighbour).groupBy("node").agg(F.min("label").alias("label")))
+        rows = jumped.unionByName(neighbour, allowMissingColumns=True)
+        # only a node's own row says what its label was
+        new = checkpointed(rows.groupBy("node").agg(F.min("label").alias("label"), F.max("was").alias("was")))
+        labels = new.select("node", "label")
         # labels only ever get smaller, so this ends
-        if new.join(labels, ["node", "label"], "left_anti").isEmpty():
+        if new.where("label != was").isEmpty():
             return labels
-        labels = new
