@@ -342,8 +342,10 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     groups = connected_components(links)
     # closest pairs first: the links among them join most groups, which leaves few pairs to the full comparison
     for closest in (True, False):
-        links = links.union(_confirmed(_crossing_pairs(nodes, shared, groups, closest), docs))
-        groups = connected_components(links)
+        found = _confirmed(_crossing_pairs(nodes, shared, groups, closest), docs)
+        if not found.isEmpty():
+            links = links.union(found)
+            groups = connected_components(links)
     groups = groups.select(F.col("node").alias("_node"), "label")
     named = nodes.join(groups, F.col("node") == F.col("_node"), "left").select(
         F.col("same").alias("_same"), F.coalesce("label", "node").alias("component_id")
