@@ -40,7 +40,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landbook.llm.tables import read_table
+from landbook.llm.tables import read_table, small_enough
 from landbook.operators.components import connected_components
 from landbook.session import checkpointed
 
@@ -53,6 +53,8 @@ LINKED = (75, 100)
 WORTH_CHECKING = 0.6
 #: Nodes of one bucket that are compared with each other, or with as many others, at a time.
 BLOCK = 512
+#: Ids up to which a list of documents is broadcast.
+BROADCAST_IDS = 200_000
 
 _RANDOM = np.random.default_rng(20)
 FACTORS = (_RANDOM.integers(0, 1 << 32, SAMPLES, np.uint32) | np.uint32(1))[:, None]
@@ -243,8 +245,9 @@ def _both_ends(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
 
 
 def _with_id(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The documents of ``pairs``; texts are only shuffled for more ids than fit a broadcast."""
     ids = pairs.select(F.col("src").alias("doc_id")).union(pairs.select("dst")).distinct()
-    return docs.join(ids, "doc_id", "left_semi")
+    return docs.join(small_enough(ids, BROADCAST_IDS), "doc_id", "left_semi")
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, many: bool = True) -> DataFrame:
