@@ -9,18 +9,20 @@ segments * (s + 1) bits has been seen; the query is done once its k-th best
 distance lies below that.
 
 Equal codes are indexed once, with the smallest ids that hold them, and equal
-queries are searched once.  The index is split into shards and the queries into
-blocks; every block meets every shard in a task of its own, and the best of all
-shards are merged.
+queries are searched once.  The codes are dealt to shards and the queries to
+blocks; every block meets every shard in a group of its own, which builds the
+shard's index once, and the best of all shards are merged.
 
-Defined results for unusual rows: a row with a null id or code is neither
-indexed nor searched; a query never finds its own id; neighbours at equal
+Defined results for unusual rows: a row with a null id or code, or one that is
+empty or holds a null, is neither indexed nor searched; codes of different
+lengths are never compared; a query never finds its own id; neighbours at equal
 distance go by id; repeated rows count once; fewer than k rows are returned if
 there are no more.  Extra columns are not read.
 """
 
 from __future__ import annotations
 
+from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -33,7 +35,7 @@ from landbook.llm.tables import read_table
 
 SEGMENT = 16
 #: Distinct codes in a shard of the index, and distinct queries in a block.
-SHARD, BLOCK = 1_000_000, 256
+SHARD, BLOCK = 1_000_000, 1024
 
 
 def code_of(vector: Column) -> Column:
@@ -56,6 +58,7 @@ def _signs(vectors: pa.Array) -> pa.Array:
     return pa.array(out, pa.list_(pa.int64()))
 
 
+@cache
 def flips(radius: int) -> np.ndarray:
     """All segment values with ``radius`` bits set."""
     return np.array([sum(1 << b for b in bits) for bits in combinations(range(SEGMENT), radius)], np.int64)
@@ -88,6 +91,8 @@ class Index:
             seen[new] = True
             rows = np.concatenate([rows, new])
             distances = np.concatenate([distances, np.bitwise_count(self.codes[new] ^ query).sum(axis=1)])
+            if len(rows) == len(self.codes):
+                break
             covered = len(parts) * (radius + 1) - 1
             if len(rows) >= k:
                 worst = np.partition(distances, k - 1)[k - 1]
@@ -97,28 +102,27 @@ class Index:
         return rows, distances
 
 
-def _packed(table: pa.Table) -> pa.Table:
-    """The codes of one shard or block as a single value."""
-    codes = table["code"].combine_chunks()
-    return pa.table({"part": table["part"][:1], "codes": [codes.flatten().to_numpy().tobytes()], "n": [len(codes)]})
+def _matrix(table: pa.Table) -> np.ndarray:
+    return table["code"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(table), -1)
 
 
 def _search(k: int):
-    def search(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                codes = np.frombuffer(row["codes"], np.uint64).reshape(row["n"], -1)
-                queries = np.frombuffer(row["queries"], np.uint64).reshape(row["n_queries"], -1)
-                index = Index(codes)
-                out = [(q, *index.nearest(q, k)) for q in queries]
-                of = np.repeat(np.arange(len(out)), [len(rows) for _, rows, _ in out])
-                found = np.concatenate([rows for _, rows, _ in out])
-                columns = [
-                    pa.array(list(queries[of].view(np.int64)), pa.list_(pa.int64())),
-                    pa.array(list(codes[found].view(np.int64)), pa.list_(pa.int64())),
-                    pa.array(np.concatenate([d for *_, d in out]).astype(np.int32)),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, ["query", "code", "distance"])
+    """The nearest codes of a shard for each query of a block."""
+
+    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
+        schema = pa.schema([("query", pa.list_(pa.int64())), ("code", pa.list_(pa.int64())), ("distance", pa.int32())])
+        if not len(shard) or not len(block):
+            return schema.empty_table()
+        codes, queries = _matrix(shard), _matrix(block)
+        index = Index(codes)
+        rows, distances = zip(*(index.nearest(q, k) for q in queries))
+        of = np.repeat(np.arange(len(queries)), [len(r) for r in rows])
+        columns = [
+            pa.array(list(queries[of].view(np.int64)), pa.list_(pa.int64())),
+            pa.array(list(codes[np.concatenate(rows)].view(np.int64)), pa.list_(pa.int64())),
+            pa.array(np.concatenate(distances).astype(np.int32)),
+        ]
+        return pa.Table.from_arrays(columns, schema=schema)
 
     return search
 
@@ -126,26 +130,33 @@ def _search(k: int):
 def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """(id, rank, neighbour, distance): the k nearest ``rows`` of every row of ``queries``.
 
-    Both need id and code, an array of 64-bit integers of one length.
+    Both need id and code, an array of 64-bit integers.
     """
-    known = rows.where("id is not null and code is not null").select("id", "code").distinct()
+    usable = "id is not null and size(code) > 0 and not exists(code, word -> word is null)"
+    known = rows.where(usable).select("id", "code").distinct()
     # no query needs more than the k + 1 smallest ids of a code, its own included
     by_id = Window.partitionBy("code").orderBy("id")
     holders = known.withColumn("nth", F.row_number().over(by_id)).where(F.col("nth") <= k + 1)
-    asked = queries.where("id is not null and code is not null").select("id", "code").distinct()
-
-    def packed(codes: DataFrame, size: int) -> DataFrame:
-        codes = codes.select("code").distinct()
-        parts = 1 + codes.count() // size
-        dealt = codes.withColumn("part", F.pmod(F.xxhash64("code"), F.lit(parts)))
-        return dealt.groupBy("part").applyInArrow(_packed, "part bigint, codes binary, n bigint")
-
-    shards = packed(known, SHARD).select("codes", "n")
-    blocks = packed(asked, BLOCK).select(F.col("codes").alias("queries"), F.col("n").alias("n_queries"))
-    # one row for every block and shard, not for every pair of codes
-    met = blocks.repartition(64).crossJoin(F.broadcast(shards)) if shards.count() == 1 else blocks.crossJoin(shards)
+    asked = queries.where(usable).select("id", "code").distinct()
+
+    codes, wanted = known.select("code").distinct(), asked.select("code").distinct()
+    shards, blocks = 1 + codes.count() // SHARD, 1 + wanted.count() // BLOCK
+
+    def dealt(codes: DataFrame, part: str, parts: int, meets: str, others: int):
+        """Codes in ``parts`` parts, each of which goes to all ``others`` parts of the other side."""
+        return codes.select(
+            "code",
+            F.size("code").alias("width"),
+            F.pmod(F.xxhash64("code"), F.lit(parts)).cast("int").alias(part),
+            F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(meets),
+        ).groupBy("width", "shard", "block")
+
     # one more than k, as a query may find itself
-    found = met.mapInArrow(_search(k + 1), "query array<bigint>, code array<bigint>, distance int")
+    found = (
+        dealt(codes, "shard", shards, "block", blocks)
+        .cogroup(dealt(wanted, "block", blocks, "shard", shards))
+        .applyInArrow(_search(k + 1), "query array<bigint>, code array<bigint>, distance int")
+    )
     nearest = Window.partitionBy("id").orderBy("distance", "neighbour")
     return (
         asked.join(found, asked["code"] == found["query"])

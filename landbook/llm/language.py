@@ -11,7 +11,8 @@ scores into calibrated probabilities.
 Defined results for unusual rows: a text that is null or has no letters is
 ``und`` with score 0, and so is every text if nothing was labelled; rows with
 a null language only add to document frequencies; repeated rows each get the
-same result.  Existing columns with a result's name are replaced.
+same result; the temperature stays 1 if no language has five labelled texts.
+Existing columns with a result's name are replaced.
 """
 
 from __future__ import annotations
@@ -92,8 +93,7 @@ def fit(
     held, used, seen = [], [], [0] * len(languages)
     for row in data:
         seen[row[0]] += 1
-        spare = seen[row[0]] % 5 == 0 and len(data) >= 5 * len(languages)
-        (held if spare else used).append(row)
+        (used if seen[row[0]] % 5 else held).append(row)
     # z holds gradients corrected by the learning rates, g their squares; the bias is unpenalised
     z, g = np.zeros_like(model.weights), np.zeros_like(model.weights)
     order = np.random.default_rng(7)
@@ -144,16 +144,20 @@ def train(docs: DataFrame, per_language: int = 400) -> LanguageModel:
     """Learn from the text and lang columns of ``docs``.
 
     Document frequencies cover all rows; the regression is fitted to at most
-    ``per_language`` documents of each language, picked by a hash of the text.
+    ``per_language`` different texts of each language, picked by a hash of the
+    text; only the texts picked are moved.
     """
     seen = docs.select("text").mapInArrow(_document_frequencies, "bucket int, docs bigint")
     frequencies = np.zeros(BUCKETS)
     for row in seen.groupBy("bucket").agg(F.sum("docs").alias("docs")).collect():  # one row per bucket
         frequencies[row["bucket"]] = row["docs"]
     idf = np.log((1 + docs.count()) / (1 + frequencies)) + 1
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
-    picked = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    sample = labelled.withColumn("at", F.row_number().over(picked)).where(F.col("at") <= per_language)
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    labelled = labelled.select("lang", "text", F.xxhash64("text").alias("hash"))
+    by_hash = Window.partitionBy("lang").orderBy("hash")
+    picked = labelled.select("lang", "hash").distinct().withColumn("at", F.row_number().over(by_hash))
+    picked = picked.where(F.col("at") <= per_language)
+    sample = labelled.join(picked, ["lang", "hash"]).groupBy("lang", "at").agg(F.min("text").alias("text"))
     sample = sample.select("lang", "at", _counts("text").alias("counts")).orderBy("at", "lang")
     rows = [
         (row["lang"], np.array(row["counts"]["bucket"], np.int32), np.array(row["counts"]["n"], np.float32))

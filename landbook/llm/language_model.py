@@ -57,6 +57,10 @@ CLASSES, WIDTH = 64, 16
 STRIDE = 16
 #: Words, and bytes of one text, that a training task lays out at a time.
 PORTION, PIECE = 400_000, 1 << 20
+#: Tasks' weights averaged at a time.
+AVERAGED = 64
+#: Windows in one training step.
+BATCH = 64
 #: Words counted in memory before their counts are handed on.
 COUNTED = 300_000
 
@@ -174,30 +178,20 @@ class Attention:
         ]
         return np.concatenate([p.ravel() for p in parts]).astype(np.float32)
 
-    def train(self, portions: Iterable[tuple[np.ndarray, ...]], rate: float, steps: int) -> int:
-        """Adam over the windows of each portion in random order; returns their number.
-
-        A single portion is gone over until at least ``steps`` steps are done.
-        """
+    def train(self, portions: Iterable[tuple[np.ndarray, ...]], rate: float, passes: int) -> int:
+        """Adam over the windows of each portion in random order, ``passes`` times; returns their number."""
         mean, square = np.zeros((2, self.SIZE), np.float32)
-        order, step, sizes = np.random.default_rng(5), 0, []
-
-        def go_over(portion: tuple[np.ndarray, ...]) -> None:
-            nonlocal mean, square, step
+        order, step, windows = np.random.default_rng(5), 0, 0
+        for portion in portions:
             n = len(portion[0])
-            for some in np.array_split(order.permutation(n), math.ceil(n / 64)):
+            windows += n
+            for some in (s for _ in range(passes) for s in np.array_split(order.permutation(n), math.ceil(n / BATCH))):
                 g, step = self.gradient(*(part[some] for part in portion)), step + 1
                 mean += 0.1 * (g - mean)
                 square += 0.01 * (g * g - square)
                 scale = rate / (1 - 0.9**step)
                 self.weights -= scale * mean / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
-
-        for portion in portions:
-            go_over(portion)
-            sizes.append(len(portion[0]))
-        while len(sizes) == 1 and step < steps:
-            go_over(portion)
-        return sum(sizes)
+        return windows
 
 
 def classes_of_inputs() -> np.ndarray:
@@ -334,12 +328,12 @@ def _most_frequent(counts: DataFrame) -> DataFrame:
     return counts.where(step >= least) if least is not None else counts.limit(0)
 
 
-def _trainer(shared, steps: int, rate: float):
+def _trainer(shared, passes: int, rate: float):
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(**shared.value)
         model = Attention(scorer.model.weights.copy())
         texts = (text.as_py() for batch in batches for text in batch["text"])
-        if n := model.train(scorer.windows(texts), rate, steps):
+        if n := model.train(scorer.windows(texts), rate, passes):
             yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([model.weights.tobytes()])], ["n", "weights"])
 
     return train
@@ -351,8 +345,18 @@ def _averaged(table: pa.Table) -> pa.Table:
     return pa.table({"n": [int(n.sum())], "weights": [total.astype(np.float32).tobytes()]})
 
 
-def train(docs: DataFrame, subwords: dict[bytes, int], rounds: int = 2) -> tuple[dict, DataFrame, np.ndarray]:
-    """Learn from the texts of ``docs``.
+def _average(trained: DataFrame) -> bytes | None:
+    """The average of all rows' weights by n, taken over groups of about AVERAGED rows, level by level."""
+    trained = checkpointed(trained)
+    while (rows := trained.count()) > 1:
+        groups = F.pmod(F.xxhash64("weights"), F.lit(math.ceil(rows / AVERAGED) if rows > AVERAGED else 1))
+        trained = checkpointed(trained.groupBy(groups).applyInArrow(_averaged, "n bigint, weights binary"))
+    row = trained.first()
+    return bytes(row["weights"]) if row else None
+
+
+def train(docs: DataFrame, subwords: dict[bytes, int], rounds: int = 2, passes: int = 1) -> tuple[dict, DataFrame, np.ndarray]:
+    """Learn from the texts of ``docs``, each of which is gone over ``passes`` times.
 
     Returns the values for a Scorer, the counts of all words, and the words
     (ends included) and types of each class.
@@ -386,16 +390,11 @@ def train(docs: DataFrame, subwords: dict[bytes, int], rounds: int = 2) -> tuple
         "weights": Attention.start(odds / odds.sum()).weights,
     }
     for turn in range(rounds):
-        # small corpora go over their texts several times
-        steps = max(1, 40_000 // (16 * max(n_docs, 1)) * 16)
-        task = _trainer(context.broadcast(values), steps, 0.02 / (1 + 3 * turn))
+        task = _trainer(context.broadcast(values), passes, 0.02 / (1 + 3 * turn))
         part = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == turn)
         trained = part.mapInArrow(task, "n bigint, weights binary")
-        some = trained.groupBy(F.pmod(F.xxhash64("weights"), F.lit(16))).applyInArrow(_averaged, "n bigint, weights binary")
-        parts = some.collect()  # sixteen averages at most
-        if parts:
-            table = pa.table({"n": [p["n"] for p in parts], "weights": [bytes(p["weights"]) for p in parts]})
-            values["weights"] = np.frombuffer(_averaged(table)["weights"][0].as_py(), np.float32).copy()
+        if weights := _average(trained):
+            values["weights"] = np.frombuffer(weights, np.float32).copy()
     return values, counts, of_class
 
 

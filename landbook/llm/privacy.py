@@ -10,8 +10,13 @@ covers the positions near its mentions.  It reaches its ceiling, log 1 / p(c),
 if t occurs nowhere else.  Words whose share of that ceiling exceeds the
 disclosure threshold are sanitised wherever the entity's documents hold them.
 
-Only evidence from several different surroundings counts, so that copies of a
-single passage do not make all of its rare words suspicious.
+Most addresses and numbers are mentioned once, but their owners recur: people
+of one company share a mail domain, a network or a block of phone numbers.  So
+words are weighed against these owners in the same way.
+
+Only evidence from several different surroundings of an entity, or from several
+entities of an owner, counts, so that copies of a single passage do not make
+all of its rare words suspicious.
 
 Positions are code points, from the first to past the last character.
 
@@ -22,6 +27,8 @@ empty result.  Existing columns with a result's name are replaced.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +47,8 @@ KINDS = ("email", "ip", "card", "phone")
 NEAR = 60
 #: Rows up to which a table of revealing words is broadcast.
 BROADCAST_ROWS = 200_000
+#: Spans placed or cut as one group; long lists are not copied for each of their items.
+GROUP = 256
 
 SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
 
@@ -57,6 +66,21 @@ def _passes_luhn(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.length(digits) - 1), F.lit(0), add) % 10 == 0
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is evaluated once however often the body uses it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _groups(items: Column) -> Column:
+    """``items`` cut into arrays of GROUP items."""
+    return _let(
+        items,
+        lambda all_: F.transform(
+            F.sequence(F.lit(0), F.floor(F.size(all_) / GROUP)), lambda g: F.slice(all_, (g * GROUP + 1).cast("int"), GROUP)
+        ),
+    )
+
+
 def _of_kind(spans: Column, kind: str) -> Column:
     return F.filter(spans, lambda s: s["kind"] == kind)
 
@@ -89,18 +113,28 @@ def matches(text: Column, pattern: Column, kind: str) -> Column:
         lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")),
     )
 
-    def place(done: Column, pair: Column) -> Column:
-        start = F.when(F.size(done) > 0, F.element_at(done, -1)["end"]).otherwise(0) + F.length(pair["gap"])
-        span = F.struct(
-            F.lit(kind).alias("kind"),
-            start.cast("int").alias("start"),
-            (start + F.length(pair["value"])).cast("int").alias("end"),
-            pair["value"].alias("value"),
-        )
-        return F.concat(done, F.array(span))
+    def place_group(done: Column, group: Column) -> Column:
+        before = _end(done, F.lit(0))
+
+        def place(placed: Column, pair: Column) -> Column:
+            start = _end(placed, before) + F.length(pair["gap"])
+            span = F.struct(
+                F.lit(kind).alias("kind"),
+                start.cast("int").alias("start"),
+                (start + F.length(pair["value"])).cast("int").alias("end"),
+                pair["value"].alias("value"),
+            )
+            return F.concat(placed, F.array(span))
+
+        return F.concat(done, F.aggregate(group, F.array().cast(SPANS), place))
 
     pairs = F.filter(pairs, lambda p: p["value"].isNotNull())  # the last piece has no match after it
-    return F.aggregate(pairs, F.array().cast(SPANS), place)
+    return F.aggregate(_groups(pairs), F.array().cast(SPANS), place_group)
+
+
+def _end(spans: Column, otherwise: Column) -> Column:
+    """Where the last of ``spans`` ends."""
+    return F.when(F.size(spans) > 0, F.element_at(spans, -1)["end"]).otherwise(otherwise)
 
 
 def find_entities(docs: DataFrame, into: str = "entities") -> DataFrame:
@@ -120,22 +154,53 @@ def _terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"(?<![\p{L}\p{N}@._])\p{L}{2,}+(?![\p{N}@_])"), F.lit(0))
 
 
+def owner(entity: Column) -> Column:
+    """What an entity shares with others of its owner.
+
+    The domain of an email address, the network of an IP address, the issuer
+    of a card, or a phone number without its last four digits.
+    """
+    value, digits = entity["value"], _digits(entity["value"])
+    return (
+        F.when(entity["kind"] == "email", F.lower(F.regexp_extract(value, "@.*", 0)))
+        .when(entity["kind"] == "ip", F.regexp_extract(value, r"\A.*\.", 0))
+        .when(entity["kind"] == "card", F.concat(F.lit("card "), F.substr(digits, F.lit(1), F.lit(6))))
+        .otherwise(F.concat(F.lit("+"), F.substr(digits, F.lit(1), F.length(digits) - 4)))
+    )
+
+
+def _surroundings(text: Column, spans: Column) -> Column:
+    """Each span ``e`` with the text ``around`` it, taken from the stretch that its group of spans covers."""
+
+    def of_group(group: Column) -> Column:
+        first = F.greatest(F.array_min(F.transform(group, lambda e: e["start"])) - NEAR, F.lit(0))
+        last = F.array_max(F.transform(group, lambda e: e["end"])) + NEAR
+        stretch = F.struct(first.alias("at"), F.substr(text, first + 1, last - first).alias("text"))
+
+        def of_span(part: Column, e: Column) -> Column:
+            left = F.greatest(e["start"] - NEAR, F.lit(0))
+            before = F.substr(part["text"], left - part["at"] + 1, e["start"] - left)
+            after = F.substr(part["text"], e["end"] - part["at"] + 1, F.lit(NEAR))
+            return F.struct(e.alias("e"), F.concat(before, F.lit(" @ "), after).alias("around"))
+
+        return _let(stretch, lambda part: F.transform(group, lambda e: of_span(part, e)))
+
+    return F.flatten(F.transform(F.filter(_groups(spans), lambda g: F.size(g) > 0), of_group))
+
+
 def revealing_terms(found: DataFrame, disclosure: float = 0.8, surroundings: int = 3) -> DataFrame:
     """(value, term) pairs whose mutual information exceeds ``disclosure`` of its ceiling.
 
-    ``found`` has text and entities.  A pair counts from ``surroundings``
-    different surroundings on.
+    ``found`` has text and entities; values are those of entities or owners.  A
+    pair counts from ``surroundings`` different surroundings on, which for an
+    owner are those of as many entities.
     """
-    near = found.where(F.size("entities") > 0).select("text", F.explode("entities").alias("e"))
-    left = F.greatest(F.col("e.start") - NEAR, F.lit(0))
-    around = F.concat(
-        F.substr("text", left + 1, F.col("e.start") - left),
-        F.lit(" @ "),
-        F.substr("text", F.col("e.end") + 1, F.lit(NEAR)),
-    )
-    near = near.select(F.col("e.value").alias("value"), around.alias("around"))
-    near = near.select("value", F.xxhash64("around").alias("place"), _terms(F.col("around")).alias("terms"))
-    # most entities are mentioned in one surrounding only and need no counts
+    near = found.where(F.size("entities") > 0).select(F.inline(_surroundings(F.col("text"), F.col("entities"))))
+    near = near.select("e", "around", _terms(F.col("around")).alias("terms"))
+    itself = F.struct(F.col("e.value").alias("value"), F.xxhash64("around").alias("place"))
+    owned = F.struct(owner(F.col("e")).alias("value"), F.xxhash64("e.value").alias("place"))
+    near = near.select(F.inline(F.array(itself, owned)), "terms")
+    # most values are met in one surrounding only and need no counts
     often = near.groupBy("value").agg(
         F.count_distinct("place").alias("places"), F.sum(F.size("terms")).alias("n_entity")
     )
@@ -168,9 +233,10 @@ def find_personal_data(docs: DataFrame, into: str = "personal", **thresholds) ->
     key = F.xxhash64("text")
     named = (
         found.where(F.size(into) > 0)
-        .select("text", F.explode(f"{into}.value").alias("value"))
+        .select(key.alias("_key"), F.explode(into).alias("e"))
+        .select("_key", F.explode(F.array("e.value", owner(F.col("e")))).alias("value"))
         .join(small_enough(terms, BROADCAST_ROWS), "value")
-        .groupBy(key.alias("_key"))
+        .groupBy("_key")
         .agg(F.array_join(F.array_sort(F.collect_set("term")), "|").alias("_terms"))
     )
     named = small_enough(checkpointed(named), BROADCAST_ROWS)
@@ -191,16 +257,25 @@ def redact(docs: DataFrame, **thresholds) -> DataFrame:
     )
     start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
 
-    def cut(done: Column, span: Column) -> Column:
-        end = -span["to"]
-        gap = F.substr("text", done["at"] + 1, span["start"] - done["at"])
-        label = F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
-        return F.struct(
-            F.when(span["start"] >= done["at"], F.concat(done["out"], gap, label)).otherwise(done["out"]).alias("out"),
-            F.greatest(done["at"], end).alias("at"),
-        )
+    def cut_group(done: Column, group: Column) -> Column:
+        first = done["at"]
+        last = F.greatest(first, F.array_max(F.transform(group, lambda s: -s["to"])))
+
+        def cut_part(part: Column) -> Column:
+            def cut(kept: Column, span: Column) -> Column:
+                gap = F.substr(part, kept["at"] - first + 1, span["start"] - kept["at"])
+                label = F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
+                return F.struct(
+                    F.when(span["start"] >= kept["at"], F.concat(kept["out"], gap, label)).otherwise(kept["out"]).alias("out"),
+                    F.greatest(kept["at"], -span["to"]).alias("at"),
+                )
+
+            return F.aggregate(group, F.struct(F.lit("").alias("out"), first.alias("at")), cut)
+
+        cut_off = _let(F.substr("text", first + 1, last - first), cut_part)
+        return _let(cut_off, lambda c: F.struct(F.concat(done["out"], c["out"]).alias("out"), c["at"].alias("at")))
 
-    joined = F.aggregate(ordered, start, cut, lambda done: F.concat(done["out"], F.substr("text", done["at"] + 1)))
+    joined = F.aggregate(_groups(ordered), start, cut_group, lambda done: F.concat(done["out"], F.substr("text", done["at"] + 1)))
     return found.withColumn("text", F.when(F.size("_personal") > 0, joined).otherwise(F.col("text"))).drop("_personal")
 
 

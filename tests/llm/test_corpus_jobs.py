@@ -156,6 +156,24 @@ def test_words_next_to_one_entity_only_are_found(spark):
         assert ("zyxwv" in terms) == (row["doc_id"] < 9)
 
 
+def test_names_of_owners_are_found(spark):
+    # a made-up company name next to addresses that are each used once, and a common word that is not revealing
+    rows = [(i, f"{prose(20)} zyxwv {WORDS[0]} n{i}@made.up {prose(20)}") for i in range(6)]
+    rows += [(9 + i, f"{WORDS[0]} {prose(300)}") for i in range(90)] + [(200, f"zyxwv {prose(9)}"), (201, "N7@MADE.UP Zyxwv")]
+    found = privacy.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    for row in found:
+        terms = {s["value"].lower() for s in row["personal"] if s["kind"] == "term"}
+        assert terms == ({"zyxwv"} if row["doc_id"] < 6 or row["doc_id"] == 201 else set())
+
+
+def test_very_many_addresses_in_one_text(spark):
+    # made-up addresses; more than one group of them, and an overlap of two kinds
+    n = 30_000
+    text = " ".join(f"é{i}@made.up" for i in range(n)) + " +4111 1111 1111 1111"
+    row = privacy.redact(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert row["text"] == " ".join(["é<EMAIL>"] * n) + " +<CARD>"
+
+
 def test_reply_trees_become_paths(spark):
     # made-up messages; the last two answer each other in a circle
     rows = [
@@ -192,6 +210,17 @@ def test_nearest_codes_equal_full_comparison(spark):
         assert got[i] == sorted((int(d), j) for j, d in enumerate(far) if j != i)[:5]
 
 
+def test_codes_of_other_lengths_are_not_compared(spark, monkeypatch):
+    monkeypatch.setattr(hamming_search, "SHARD", 4)
+    monkeypatch.setattr(hamming_search, "BLOCK", 3)
+    rows = [(i, [i]) for i in range(10)] + [(10 + i, [i, 0]) for i in range(10)] + [(30, []), (31, [None])]
+    table = spark.createDataFrame(rows, "id long, code array<long>")
+    got = {(r["id"], r["neighbour"]): r["distance"] for r in hamming_search.nearest_codes(table, table, 20).collect()}
+    one_length = [(i, j) for i in range(10) for j in range(10) if i != j]
+    want = {(i + at, j + at): (i ^ j).bit_count() for i, j in one_length for at in (0, 10)}
+    assert got == want
+
+
 def test_language_of_unseen_texts(spark):
     # two made-up languages that share letters but not their order
     def text(lang, n=30):
