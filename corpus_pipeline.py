@@ -17,10 +17,10 @@ from landbook.session import run_dir
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without any letters, and fill in languages that are missing."""
-    found = language.identify_languages(docs, language.train(docs))
-    kept = found.where(F.col("text").rlike(r"\p{L}"))
-    named = F.coalesce("lang", F.when(F.col("lang_pred") != "und", F.col("lang_pred")))
-    return kept.withColumn("lang", named).select(docs.columns)
+    kept = docs.where(F.col("text").rlike(r"\p{L}")).select("text", F.struct("*").alias("document"))
+    found = language.identify_languages(kept, language.train(docs))
+    named = F.coalesce("document.lang", F.when(F.col("lang_pred") != "und", F.col("lang_pred")))
+    return found.select("document.*", named.alias("_named")).withColumn("lang", F.col("_named")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
