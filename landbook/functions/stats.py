@@ -24,11 +24,6 @@ def exact_median(df: DataFrame, group_cols: list[str], value: str, out: str = "m
     )
 
 
-def weighted_median(value: str, freq: str) -> Column:
-    """Median of pre-counted values (value, frequency) within an aggregate."""
-    return F.percentile(F.col(value), F.lit(0.5), F.col(freq)).cast("double")
-
-
 def year_of(date: str = "date_of_transfer") -> Column:
     """First four characters of a date text."""
     return F.substring(F.col(date), 1, 4)

@@ -35,8 +35,3 @@ def consecutive_pairs(
         *[F.col(c).alias(prev_prefix + c) for c in cols],
     )
     return later.join(earlier, [*group_cols, "_rn"]).drop("_rn")
-
-
-def numbered_within(df: DataFrame, group_cols: list[str], order_cols: list[str], out: str = "rn") -> DataFrame:
-    """Re-export of the skew-safe numbering for callers that need the number."""
-    return number_within(df, group_cols, order_cols, out)

@@ -208,9 +208,10 @@ def sales_cube_job(spark: SparkSession, folder: str) -> DataFrame:
     """Count and value for every subset of district, type, new-build, tenure."""
     pp = tables.price_paid(spark, folder)
     sales = distinct_sales(pp, "district", "property_type", "old_new", "duration", "price")
-    return sales.cube("district", "property_type", "old_new", "duration").agg(
-        F.count(F.lit(1)).alias("n_sales"), F.sum("price").alias("total_price")
-    )
+    by = ["district", "property_type", "old_new", "duration"]
+    # the cube copies each of its rows 16 times, so it gets one row for each full combination
+    cells = sales.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("value"))
+    return cells.cube(*by).agg(F.sum("n").alias("n_sales"), F.sum("value").alias("total_price"))
 
 
 def price_outliers_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -274,37 +275,43 @@ def approx_median_by_outcode_month_job(spark: SparkSession, folder: str) -> Data
     )
 
 
-def approx_top_streets_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Ten busiest streets per district from map-side combined counts.
+def approx_top_streets_job(spark: SparkSession, folder: str, tracked: int = 10_000) -> DataFrame:
+    """Ten busiest streets per district from a frequent-items sketch.
 
-    Counts per (district, street, outcode) are combined in each task before
-    the shuffle, so the shuffled volume is bounded by the number of streets
-    per task, and the per-district top ten is taken over those counts.
+    Each task keeps a sketch of at most ``tracked`` streets for each district,
+    and sketches are merged, so memory does not grow with the number of
+    streets.  Counts are off by at most about 3.5 / ``tracked`` of a district's sales.
     """
     sales = distinct_sales(tables.price_paid(spark, folder), "district", "street", "postcode").select(
         "district", without_commas("street").alias("street"), outward_code("postcode").alias("outcode")
     ).where(F.col("street") != "")
-    counts = sales.groupBy("district", "street", "outcode").agg(F.count(F.lit(1)).alias("n_sales_est"))
-    order = [F.desc("n_sales_est"), F.col("street"), F.col("outcode")]
-    top = top_k_within(counts, ["district"], order, 10, ["street", "outcode"])
-    return top.select("district", "street", "outcode", "n_sales_est")
+    # commas were removed from the street, so the first one ends it
+    place = F.concat_ws(",", "street", F.coalesce("outcode", F.lit("")))
+    top = sales.select("district", place.alias("place")).groupBy("district").agg(
+        F.call_function("approx_top_k", F.col("place"), F.lit(10), F.lit(tracked)).alias("top")
+    )
+    return top.select("district", F.inline("top").alias("place", "n")).select(
+        "district",
+        F.substring_index("place", ",", 1).alias("street"),
+        F.expr("substr(place, instr(place, ',') + 1)").alias("outcode"),
+        F.col("n").alias("n_sales_est"),
+    )
 
 
-def approx_distinct_properties_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct property keys per outward code from 64-bit key fingerprints.
+def approx_distinct_properties_job(spark: SparkSession, folder: str, log_size: int = 14) -> DataFrame:
+    """Distinct property keys per outward code from a theta sketch of their fingerprints.
 
-    Each key is reduced to an xxhash64 fingerprint; fingerprints are
-    de-duplicated map-side and counted per code.  Only fingerprint
-    collisions (about n^2 / 2^65) can make the count differ from the exact
-    one, which keeps small codes exact where a HyperLogLog sketch is not.
+    A sketch holds up to 2 ** ``log_size`` fingerprints and is exact until it
+    is full; beyond, its standard error is 2 ** (-``log_size`` / 2), 0.8 % by
+    default.  Tasks send one sketch for each outward code, not their keys.
     """
     pp = tables.price_paid(spark, folder)
     outcode = outward_code("postcode")
     fp = F.xxhash64(
         without_commas("paon"), without_commas("saon"), without_commas("street"), without_commas("locality"), outcode
     )
-    keys = pp.select(outcode.alias("outcode"), fp.alias("fp")).distinct()
-    return keys.groupBy("outcode").agg(F.count(F.lit(1)).alias("approx_properties"))
+    keys = pp.select(outcode.alias("outcode"), fp.alias("fp")).groupBy("outcode")
+    return keys.agg(F.theta_sketch_estimate(F.theta_sketch_agg("fp", log_size)).alias("approx_properties"))
 
 
 def stratified_sample_by_district_job(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:

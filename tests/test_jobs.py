@@ -7,6 +7,8 @@ import tempfile
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from conftest import odd_dir, sf_dir
@@ -360,6 +362,43 @@ def test_streams_do_not_depend_on_micro_batches(spark, split_feed, job, monkeypa
     assert_same_rows(split, whole)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        "stream_dedupe_transactions_job",
+        "stream_district_running_totals_job",
+        "stream_new_properties_job",
+        "stream_status_upsert_job",
+    ],
+)
+def test_streams_keep_the_earliest_of_copies_in_any_order(spark, split_feed, job, monkeypatch):
+    """Copies that had arrived earlier come in a later file, and change the order of records."""
+    from conftest import assert_same_rows, rows_of
+
+    from landbook.streaming import feed
+
+    sales = pq.read_table(f"{sf_dir('sf0.001')}/pp_monthly.parquet").to_pandas()
+    # made up for the test: corrected prices, sent before the record they replace was sent again
+    fixed = sales[::5].assign(price=sales["price"] + 1, received_at=sales["received_at"] - np.timedelta64(10, "D"))
+    early = sales[::3].assign(received_at=sales["received_at"] - np.timedelta64(20, "D"))
+    schema = pq.read_schema(f"{sf_dir('sf0.001')}/pp_monthly.parquet")
+
+    def folder_of(*files):
+        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        shutil.copy(f"{split_feed}/property_store.parquet", folder)
+        for i, rows in enumerate(files):
+            path = f"{folder}/pp_monthly-{i}.parquet"
+            pq.write_table(pa.Table.from_pandas(pd.concat(rows), schema, preserve_index=False), path)
+            os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+        return folder
+
+    run = getattr(streams, job)
+    whole = rows_of(run(spark, folder_of([sales, fixed, early])))
+    original = feed.run_feed
+    monkeypatch.setattr(streams, "run_feed", lambda *args: original(*args, files_per_trigger=1))
+    assert_same_rows(rows_of(run(spark, folder_of([sales, fixed], [early]))), whole)
+
+
 def test_models_return_one_prediction_per_sale(spark):
     folder = odd_dir()
     monthly = _rows(folder, "pp_monthly")
