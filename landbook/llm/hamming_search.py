@@ -91,14 +91,12 @@ class Index:
             seen[new] = True
             rows = np.concatenate([rows, new])
             distances = np.concatenate([distances, np.bitwise_count(self.codes[new] ^ query).sum(axis=1)])
-            if len(rows) == len(self.codes):
-                break
             covered = len(parts) * (radius + 1) - 1
-            if len(rows) >= k:
-                worst = np.partition(distances, k - 1)[k - 1]
-                if worst <= covered:
-                    near = distances <= worst
-                    return rows[near], distances[near]
+            if len(rows) == len(self.codes) or np.count_nonzero(distances <= covered) >= k:
+                break
+        if len(rows) > k:
+            near = distances <= np.partition(distances, k - 1)[k - 1]
+            rows, distances = rows[near], distances[near]
         return rows, distances
 
 
