@@ -2,22 +2,21 @@
 
 A release changes few sales of a month that was published before, so its
 median is followed instead of computed again: with k changes it can move by k
-places at most.  Of the sales published first, only those within reach of
-their median are therefore looked at, however many a district has; all others
-count as lower or higher.
+places at most.  Sales are counted by price, and of the prices published
+first only those within reach of their median are looked at; all others count
+as lower or higher.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landbook import schema as S
-from landbook.operators.numbering import number_within
+from landbook.functions.stats import month_of
 from landbook.plans.monthly_reports import feed_records, record_order
-from landbook.session import checkpointed
 from landbook.sources import tables
 
 REVISIONS = (
@@ -27,61 +26,68 @@ REVISIONS = (
 GROUP = ["district", "sale_month"]
 
 
-def published_changes(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """What each release starts from and changes: (first, changes).
+def _standing() -> Column:
+    """What the statistics need to know of a record."""
+    counts = (F.col("ppd_category_type") == "A") & (F.col("record_status") != "D")
+    return F.struct("district", month_of().alias("sale_month"), "price", counts.alias("counts"))
 
-    ``first`` has the sales known before any release, ``changes`` the net
-    number of sales of each price that a release adds (or, below 0, removes).
+
+def final_states(records: DataFrame) -> DataFrame:
+    """How each batch leaves each of its transactions."""
+    return records.groupBy("transaction_id", "batch_month").agg(F.max_by(_standing(), record_order()).alias("now"))
+
+
+def published_changes(states: DataFrame) -> DataFrame:
+    """The net number ``n`` of sales of each price that a release adds (or, below 0, removes).
+
+    The sales known before any release are those of the release ''.
     """
-    fields = F.struct("district", F.substring("date_of_transfer", 1, 7).alias("sale_month"), "price",
-                      ((F.col("ppd_category_type") == "A") & (F.col("record_status") != "D")).alias("counts"))
-    states = records.groupBy("transaction_id", "batch_month").agg(F.max_by(fields, record_order()).alias("now"))
-    # a transaction has one state for each batch at most
+    # one shuffle for copies and for the state before
+    states = states.repartition("transaction_id").groupBy("transaction_id", "batch_month").agg(F.max("now").alias("now"))
     before = F.lag("now").over(Window.partitionBy("transaction_id").orderBy("batch_month"))
-    states = states.withColumn("before", before)
-    first = states.where("batch_month = '' and now.counts").select("now.*", "transaction_id").drop("counts")
 
     def side(name: str, n: int) -> Column:
         return F.struct(F.col(name).alias("sale"), F.lit(n).alias("n"))
 
-    moves = states.where("batch_month != ''").select(
+    moves = states.withColumn("before", before).select(
         F.col("batch_month").alias("release"), F.inline(F.array(side("before", -1), side("now", 1)))
     )
     changes = moves.where("sale.counts").groupBy("release", "sale.district", "sale.sale_month", "sale.price").agg(F.sum("n").alias("n"))
-    return first, changes.where("n != 0")
+    return changes.where("n != 0")
 
 
-def _median(ordered: np.ndarray, lower: int, total: int) -> float | None:
-    """Median of ``total`` prices, of which ``lower`` ones come before those in ``ordered``."""
+def _median(prices: np.ndarray, counts: np.ndarray, lower: int, total: int) -> float | None:
+    """Median of ``total`` prices, of which ``lower`` ones come before ``prices``, each there ``counts`` times."""
     if not total:
         return None
-    return float(ordered[(total - 1) // 2 - lower] + ordered[total // 2 - lower]) / 2
+    middle = np.array([(total - 1) // 2, total // 2]) - lower
+    return float(prices[np.searchsorted(np.cumsum(counts), middle, side="right")].sum()) / 2
 
 
 def _followed(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
     """The revisions of one district and month, release after release."""
-    start = rows.filter(pa.compute.equal(rows["release"], "")).to_pylist()
-    sales, priced = (start[0]["sales"], start[0]["priced"]) if start else (0, 0)
-    near = np.array(sorted(r["price"] for r in start if r["price"] is not None), np.int64)
-    lower = min((r["rank"] for r in start if r["rank"] is not None), default=1) - 1
-    higher = priced - lower - len(near)
-    out, median = [], _median(near, lower, priced)
-    changes = rows.filter(pa.compute.not_equal(rows["release"], "")).sort_by("release")
+    sales, priced = rows["sales"][0].as_py(), rows["priced"][0].as_py()
+    start = rows.filter(pc.and_(pc.equal(rows["release"], ""), rows["price"].is_valid())).sort_by("price")
+    near, counts = start["price"].to_numpy(), start["n"].to_numpy()
+    lower = start["upto"][0].as_py() - int(counts[0]) if len(near) else 0
+    higher = priced - lower - int(counts.sum())
+    # beyond the near prices only the number of sales matters
+    lowest, highest = near[0] if lower else None, near[-1] if higher else None
+    out, median = [], _median(near, counts, lower, priced)
+    changes = rows.filter(pc.not_equal(rows["release"], "")).sort_by("release")
     releases = changes["release"].to_numpy()
     for release in dict.fromkeys(releases.tolist()):
         part = changes.filter(pa.array(releases == release))
         n, known = part["n"].to_numpy(), part["price"].is_valid().to_numpy()
         price, step = part["price"].fill_null(0).to_numpy()[known], n[known]
-        # beyond the near prices only the number of sales matters
-        under = (price < near[0]) if lower else np.zeros(len(price), bool)
-        over = (price > near[-1]) if higher else np.zeros(len(price), bool)
+        under = np.zeros(len(price), bool) if lowest is None else price < lowest
+        over = np.zeros(len(price), bool) if highest is None else price > highest
         lower, higher = lower + int(step[under].sum()), higher + int(step[over].sum())
-        values, counts = np.unique(near, return_counts=True)
         here = ~under & ~over
-        values, at = np.unique(np.concatenate([values, price[here]]), return_inverse=True)
-        near = np.repeat(values, np.bincount(at, np.concatenate([counts, step[here]]), len(values)).astype(int))
-        after, priced = sales + int(n.sum()), lower + len(near) + higher
-        new = _median(near, lower, priced)
+        near, at = np.unique(np.concatenate([near, price[here]]), return_inverse=True)
+        counts = np.bincount(at, np.concatenate([counts, step[here]]), len(near)).astype(int)
+        after, priced = sales + int(n.sum()), lower + int(counts.sum()) + higher
+        new = _median(near, counts, lower, priced)
         if (after, new) != (sales, median):
             out.append([release, *[k.as_py() for k in key], sales, after, median, new])
         sales, median = after, new
@@ -90,6 +96,24 @@ def _followed(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
     return pa.table([pa.array([r[i] for r in out], kind) for i, kind in enumerate(kinds)], names)
 
 
+def _followed_releases(states: DataFrame) -> DataFrame:
+    """Revisions by the states in which batches leave transactions."""
+    by_price = Window.partitionBy(*GROUP).orderBy("price")
+    whole = by_price.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first = F.when(F.col("release") == "", F.col("n")).otherwise(0)
+    first_priced = F.when(F.col("price").isNotNull(), first).otherwise(0)
+    rows = published_changes(states).withColumns({
+        "sales": F.sum(first).over(whole),
+        "priced": F.sum(first_priced).over(whole),
+        "reach": F.sum(F.when(F.col("release") != "", F.abs("n")).otherwise(0)).over(whole),
+        "upto": F.sum(first_priced).over(by_price.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+    })
+    last, middle, reach = F.col("upto"), F.col("priced") + 1, 2 * F.col("reach") + 3
+    near = (2 * last >= middle - reach) & (2 * (last - F.col("n") + 1) <= middle + reach)
+    rows = rows.where("reach > 0").where((F.col("release") != "") | near)
+    return rows.drop("reach").groupBy(*GROUP).applyInArrow(_followed, REVISIONS)
+
+
 def price_revisions(records: DataFrame) -> DataFrame:
     """One row for each release, district and month whose count or median it changes.
 
@@ -97,22 +121,14 @@ def price_revisions(records: DataFrame) -> DataFrame:
     before the first release.  Sales without a price count, but have no part
     in the median.
     """
-    first, changes = published_changes(records)
-    changes = checkpointed(changes)
-    reach = changes.groupBy(*GROUP).agg(F.sum(F.abs("n")).alias("reach"))
-    first = first.join(reach, GROUP)
-    sizes = first.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("sales"), F.count("price").alias("priced"))
-    ranked = number_within(first.where("price is not null"), GROUP, ["price", "transaction_id"], "rank")
-    near = ranked.join(sizes, GROUP).where(F.abs(2 * F.col("rank") - F.col("priced") - 1) <= 2 * F.col("reach") + 3)
-    start = [F.lit("").alias("release"), *GROUP, "price", F.lit(0).cast("long").alias("n"), "rank", "sales", "priced"]
-    unpriced = sizes.where("priced = 0").withColumns({"price": F.lit(None).cast("long"), "rank": F.lit(None).cast("long")})
-    nothing = [F.lit(None).cast("long").alias(c) for c in ("rank", "sales", "priced")]
-    rows = near.select(*start).unionByName(unpriced.select(*start)).unionByName(changes.select("release", *GROUP, "price", "n", *nothing))
-    return rows.groupBy(*GROUP).applyInArrow(_followed, REVISIONS)
+    return _followed_releases(final_states(records))
 
 
 def price_statistics_revisions_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Revisions of the history's figures by every monthly file."""
-    history = tables.price_paid(spark, folder).select(*S.RECORD_FIELDS)
-    history = history.withColumns({"batch_month": F.lit(""), "received_at": F.lit(None).cast("timestamp_ntz")})
-    return price_revisions(feed_records(history.unionByName(tables.pp_monthly(spark, folder).select(history.columns))))
+    """Revisions of the history's figures by every monthly file.
+
+    Copies in the history agree, so its sales need no ordering by whole records.
+    """
+    history = tables.price_paid(spark, folder).select("transaction_id", F.lit("").alias("batch_month"), _standing().alias("now"))
+    feed = final_states(feed_records(tables.pp_monthly(spark, folder)))
+    return _followed_releases(history.where("now.counts").unionByName(feed))

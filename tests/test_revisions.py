@@ -4,10 +4,17 @@ import random
 from collections import Counter
 from statistics import median
 
+from conftest import sf_dir
 from pyspark.sql import functions as F
 
 from landbook import schema as S
-from landbook.plans.revisions import price_revisions
+from landbook.plans.revisions import price_revisions, price_statistics_revisions_job
+
+
+def _records(spark, rows):
+    table = spark.createDataFrame(rows, "transaction_id string, batch_month string, price long, date_of_transfer string, record_status string")
+    fixed = {"district": F.lit("D"), "ppd_category_type": F.lit("A"), "received_at": F.lit(None).cast("timestamp_ntz")}
+    return table.withColumns(fixed | {c: F.lit(None).cast("string") for c in S.RECORD_FIELDS if c not in table.columns and c not in fixed})
 
 
 def test_followed_medians(spark):
@@ -35,9 +42,21 @@ def test_followed_medians(spark):
                 if (a, x) != (b, y):
                     expected.append((release, "D", m, a, b, x, y))
         states = now
-    table = spark.createDataFrame(rows, "transaction_id string, batch_month string, price long, date_of_transfer string, record_status string")
-    fixed = {"district": F.lit("D"), "ppd_category_type": F.lit("A"), "received_at": F.lit(None).cast("timestamp_ntz")}
-    table = table.withColumns(fixed | {c: F.lit(None).cast("string") for c in S.RECORD_FIELDS if c not in table.columns and c not in fixed})
-    found = price_revisions(table).collect()
+    found = price_revisions(_records(spark, rows)).collect()
     assert sorted(map(repr, map(tuple, found))) == sorted(repr(tuple(float(v) if i > 4 and v is not None else v for i, v in enumerate(e))) for e in expected)
     assert Counter(r["sale_month"] for r in found)["2020-02"] >= 1 and 0 in {r["n_after"] for r in found}
+
+
+def test_many_sales_of_one_price_leave(spark):
+    """Made-up sales: a release withdraws a quarter of those that share the lower of two prices."""
+    rows = [(f"t{i}", "", 100 if i < 400 else 200, "2020-01", "A") for i in range(1000)]
+    rows += [(f"t{i}", "2023-01", 100, "2020-01", "D") for i in range(110)]
+    found = price_revisions(_records(spark, rows)).collect()
+    assert [tuple(r) for r in found] == [("2023-01", "D", "2020-01", 1000, 890, 200.0, 200.0)]
+
+
+def test_history_is_read_without_addresses(spark, capsys):
+    """Only what the figures need is read of the history, so nothing else can be shuffled."""
+    price_statistics_revisions_job(spark, sf_dir()).explain()
+    scans = [line for line in capsys.readouterr().out.splitlines() if "FileScan" in line and "price_paid" in line]
+    assert scans and not any("street#" in line for line in scans)
