@@ -23,13 +23,17 @@ from landbook.session import checkpointed
 SLICE, PLACE, GROUP = "_slice", "_place", "_group"
 
 
-def in_slices(df: DataFrame, group_cols: list[str], order_cols: list[str]) -> DataFrame:
-    """``df`` in order of group and ``order_cols``, written down slice by slice."""
+def in_slices(df: DataFrame, group_cols: list[str], order_cols: list[str], drop_copies: bool = False) -> DataFrame:
+    """``df`` in order of group and ``order_cols``, written down slice by slice.
+
+    Equal rows meet in one slice, where ``drop_copies`` keeps one of them.
+    """
     sort_cols = [*group_cols, *order_cols]
     nulls = [F.isnull(c) for c in group_cols]  # a hash alone skips nulls
+    rows = df.repartitionByRange(*sort_cols)
+    rows = rows.distinct() if drop_copies else rows
     return checkpointed(
-        df.repartitionByRange(*sort_cols)
-        .sortWithinPartitions(*sort_cols)
+        rows.sortWithinPartitions(*sort_cols)
         .withColumns({
             SLICE: F.spark_partition_id(),
             PLACE: F.monotonically_increasing_id(),

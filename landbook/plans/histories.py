@@ -1,9 +1,8 @@
 """Per-property histories built from the sales of each address key.
 
 Sales are keyed exactly as the loads key them.  Consecutive sales of a key
-come from ``consecutive_pairs``, which numbers sales with a range-partitioned
-sort and joins each to the next, so no property's history has to fit in a
-single task.  Array outputs (a property's sales, postcodes, spellings) hold
+come from ``consecutive_pairs``, which reads each with the one before it from
+sorted slices, so no property's history has to fit in a single task.  Array outputs (a property's sales, postcodes, spellings) hold
 one property's values, which stay small.
 """
 

@@ -15,13 +15,14 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landbook.functions.address import KEY, outward_code, recency, with_property_key
 from landbook.functions.stats import month_index, month_of, month_text, year_of
 from landbook.operators.pairs import consecutive_pairs
 from landbook.plans.prices import distinct_sales, standard_sales
+from landbook.session import run_dir
 from landbook.sources import tables
 
 PROPERTY_TYPES = ["D", "S", "T", "F", "O"]
@@ -217,6 +218,10 @@ def price_forecast_by_district_job(spark: SparkSession, folder: str) -> DataFram
 # -- sale anomaly scores ---------------------------------------------------------------
 
 
+def _log_price(price: str) -> Column:
+    return F.log(F.greatest(F.col(price), F.lit(1)))
+
+
 def sale_anomaly_scores_job(spark: SparkSession, folder: str) -> DataFrame:
     """Robust anomaly score of every distinct sale.
 
@@ -224,28 +229,38 @@ def sale_anomaly_scores_job(spark: SparkSession, folder: str) -> DataFrame:
     year (median and median absolute deviation from quantile sketches), and
     the log change from the property's previous sale against the median
     change of the district over the same years.  The score is the larger.
+
+    Each sale is written down once with the one before it.  The medians have
+    one row for each place and year, so they are sent to the sales.
     """
-    cols = ["paon", "saon", "street", "locality", "postcode", "date_of_transfer", "district", "property_type", "price"]
-    sales = with_property_key(distinct_sales(tables.price_paid(spark, folder), *cols)).withColumns(
-        {"year": year_of(), "lp": F.log(F.greatest(F.col("price"), F.lit(1)))}
+    cols = ["district", "property_type", "price"]
+    sales = with_property_key(tables.price_paid(spark, folder))
+    order = ["date_of_transfer", "transaction_id"]
+    paired = consecutive_pairs(sales, KEY, order, cols, with_first=True, drop_copies=True)
+    root = run_dir(spark, "sale_anomaly_scores")
+    paired.select(
+        "transaction_id", "outcode", *cols, year_of().alias("year"), "prev_price",
+        year_of("prev_date_of_transfer").alias("prev_year"), F.col("prev_transaction_id").isNotNull().alias("resold"),
+    ).write.parquet(f"{root}/sales")
+    change = F.when(F.col("resold"), _log_price("price") - _log_price("prev_price"))
+    sales = spark.read.parquet(f"{root}/sales").withColumns({"lp": _log_price("price"), "change": change})
+
+    grp, span = ["outcode", "property_type", "year"], ["district", "prev_year", "year"]
+    med = sales.groupBy(*grp).agg(F.percentile_approx("lp", 0.5, 1000).alias("med"))
+    typical = sales.where("resold").groupBy(*span).agg(F.percentile_approx("change", 0.5, 1000).alias("typ"))
+    sales = sales.join(F.broadcast(med), grp).join(F.broadcast(typical), span, "left").withColumns(
+        {"dev": F.col("lp") - F.col("med"), "resid": F.col("change") - F.col("typ")}
     )
-    grp = ["outcode", "property_type", "year"]
-    med = sales.groupBy(*grp).agg(F.percentile_approx("lp", 0.5, 1000).alias("med"), F.count(F.lit(1)).alias("n_group"))
-    local = sales.join(med, grp).withColumn("dev", F.abs(F.col("lp") - F.col("med")))
-    mad = local.groupBy(*grp).agg(F.percentile_approx("dev", 0.5, 1000).alias("mad"))
-    local = local.join(mad, grp).withColumn(
-        "local_z", (F.col("lp") - F.col("med")) / (F.col("mad") * 1.4826 + F.lit(0.05))
+    mad = sales.groupBy(*grp).agg(F.percentile_approx(F.abs("dev"), 0.5, 1000).alias("mad"))
+    spread = sales.where("resid is not null").groupBy("district").agg(
+        F.percentile_approx(F.abs("resid"), 0.5, 1000).alias("rmad")
     )
-    pairs = consecutive_pairs(sales, KEY, ["date_of_transfer", "transaction_id"], ["lp", "district", "year"])
-    pairs = pairs.withColumn("change", F.col("lp") - F.col("prev_lp"))
-    span = ["district", "prev_year", "year"]
-    typical = pairs.groupBy(*span).agg(F.percentile_approx("change", 0.5, 1000).alias("typ"))
-    pairs = pairs.join(typical, span).withColumn("resid", F.col("change") - F.col("typ"))
-    spread = pairs.groupBy("district").agg(F.percentile_approx(F.abs("resid"), 0.5, 1000).alias("rmad"))
-    pairs = pairs.join(spread, "district").select(
-        "transaction_id", (F.col("resid") / (F.col("rmad") * 1.4826 + F.lit(0.05))).alias("repeat_z")
+    scored = sales.join(F.broadcast(mad), grp).join(F.broadcast(spread), "district", "left").withColumns(
+        {
+            "local_z": F.col("dev") / (F.col("mad") * 1.4826 + F.lit(0.05)),
+            "repeat_z": F.col("resid") / (F.col("rmad") * 1.4826 + F.lit(0.05)),
+        }
     )
-    scored = local.join(pairs, "transaction_id", "left")
     return scored.select(
         "transaction_id",
         "district",
@@ -256,4 +271,3 @@ def sale_anomaly_scores_job(spark: SparkSession, folder: str) -> DataFrame:
         "repeat_z",
         F.greatest(F.abs("local_z"), F.coalesce(F.abs("repeat_z"), F.lit(0.0))).alias("score"),
     )
-

@@ -11,7 +11,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from conftest import odd_dir, sf_dir
+from conftest import check_against_sql, odd_dir, sf_dir
 from test_operators import _scanner_line_class
 
 from landbook.plans import addresses, market, models, prices, quality, store_checks
@@ -411,6 +411,25 @@ def test_models_return_one_prediction_per_sale(spark):
     assert {r[1] for r in types} <= set("DSTFO")
 
 
+def test_anomaly_scores_equal_exact_medians(spark):
+    """In groups as small as these the quantile sketches are exact."""
+    key = "paon, saon, street, locality, outcode"
+    sql = f"""
+    WITH s AS (
+      SELECT DISTINCT transaction_id, district, property_type, price, date_of_transfer AS d, left(date_of_transfer, 4) AS y,
+             ln(greatest(price, 1)) AS lp, split_part(coalesce(postcode, ''), ' ', 1) AS outcode,
+             {", ".join(f"replace(coalesce({c}, ''), ',', '') AS {c}" for c in ("paon", "saon", "street", "locality"))}
+      FROM price_paid
+    ), p AS (SELECT *, lp - lag(lp) OVER w AS change, lag(y) OVER w AS py FROM s WINDOW w AS (PARTITION BY {key} ORDER BY d, transaction_id)),
+    a AS (SELECT *, lp - quantile_disc(lp, 0.5) OVER (PARTITION BY outcode, property_type, y) AS dev,
+                 change - quantile_disc(change, 0.5) OVER (PARTITION BY district, py, y) AS resid FROM p),
+    z AS (SELECT *, dev / (quantile_disc(abs(dev), 0.5) OVER (PARTITION BY outcode, property_type, y) * 1.4826 + 0.05) AS local_z,
+                 resid / (quantile_disc(abs(resid), 0.5) OVER (PARTITION BY district) * 1.4826 + 0.05) AS repeat_z FROM a)
+    SELECT transaction_id, district, outcode, property_type, price, local_z, repeat_z,
+           greatest(abs(local_z), coalesce(abs(repeat_z), 0)) AS score FROM z"""
+    check_against_sql(models.sale_anomaly_scores_job(spark, sf_dir("sf0.001")), sf_dir("sf0.001"), sql)
+
+
 def test_restarted_feed_neither_skips_nor_repeats(spark, split_feed, scratch_dir):
     """Files arriving after a stop are picked up once by the restarted stream."""
     from conftest import assert_same_rows, rows_of

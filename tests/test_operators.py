@@ -42,6 +42,16 @@ def test_consecutive_pairs_equal_lag(spark):
     assert_same_rows(rows_of(got), rows_of(want))
 
 
+def test_consecutive_pairs_join_no_rows_back(spark, capsys):
+    df = spark.createDataFrame(_skewed_rows(seed=3), "g string, v int, id string")
+    got = consecutive_pairs(df.union(df), ["g"], ["v", "id"], [], with_first=True, drop_copies=True)
+    want = df.withColumn("prev_id", F.lag("id").over(Window.partitionBy("g").orderBy("v", "id")))
+    assert_same_rows(rows_of(got.select("g", "v", "id", "prev_id")), rows_of(want.select("g", "v", "id", "prev_id")))
+    consecutive_pairs(df, ["g"], ["v", "id"], []).explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and "Exchange" not in plan
+
+
 def test_one_edit_pairs_match_brute_force(spark):
     # made-up names for the test, including a non-ASCII letter and an empty name
     names = ["12", "12A", "1", "2", "", "21", "ROSE", "ROSÉ", "ROS", "RSE", "ROSEE", "O", "AB", "BA", "É"]
