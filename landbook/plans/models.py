@@ -93,23 +93,34 @@ def _address_tokens(df: DataFrame) -> DataFrame:
     )
 
 
+def typed_addresses(sales: DataFrame) -> DataFrame:
+    """Each address key and property type once: its number of distinct sales and the latest of them."""
+    sales = distinct_sales(with_property_key(sales), *KEY, "date_of_transfer", "property_type")
+    return sales.groupBy(*KEY, "property_type").agg(
+        F.count(F.lit(1)).cast("double").alias("n_sales"), F.max(recency()).alias("latest")
+    )
+
+
 def property_type_from_address_job(spark: SparkSession, folder: str) -> DataFrame:
     """Predict property type from the address of each monthly sale.
 
     An address key seen in the history takes the type of its latest
     historical sale; other addresses are classified by a multinomial
     logistic regression over hashed address words and the outward code.
+    All sales of an address have the same words, so they are learned
+    from together, weighted by their number.
     """
-    address = ["paon", "saon", "street", "locality", "postcode", "date_of_transfer", "property_type"]
-    hist = with_property_key(distinct_sales(tables.price_paid(spark, folder), *address))
-    known = hist.groupBy(*KEY).agg(F.max_by("property_type", recency()).alias("known_type"))
+    root = run_dir(spark, "property_type_from_address")
+    typed_addresses(tables.price_paid(spark, folder)).write.parquet(f"{root}/addresses")
+    hist = spark.read.parquet(f"{root}/addresses")
+    known = hist.groupBy(*KEY).agg(F.max_by("property_type", "latest").alias("known_type"))
     labels = F.array(*[F.lit(t) for t in PROPERTY_TYPES])
     train = _address_tokens(hist).withColumn("label", F.array_position(labels, F.col("property_type")) - 1)
     train = train.where(F.col("label") >= 0).withColumn("label", F.col("label").cast("double"))
     pipe = Pipeline(
         stages=[
             HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 16),
-            LogisticRegression(family="multinomial", maxIter=60, regParam=0.001),
+            LogisticRegression(family="multinomial", maxIter=60, regParam=0.001, weightCol="n_sales"),
         ]
     )
     model = pipe.fit(train)

@@ -11,7 +11,8 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from conftest import check_against_sql, odd_dir, sf_dir
+from conftest import check_against_sql, duck, odd_dir, sf_dir
+from model_baselines import TYPE_BASELINE
 from test_operators import _scanner_line_class
 
 from landbook.plans import addresses, market, models, prices, quality, store_checks
@@ -411,6 +412,23 @@ def test_models_return_one_prediction_per_sale(spark):
     assert {r[1] for r in types} <= set("DSTFO")
 
 
+def test_addresses_are_learned_from_once(spark):
+    """Made-up sales: one comes twice, and one address is sold as two types."""
+    rows = [("a", "1", "SW1 1AA", "2001", "F"), ("b", "1", "SW1 1AB", "2003", "F"), ("b", "1", "SW1 1AB", "2003", "F"),
+            ("c", "1", "SW1 1AA", "2002", "T"), ("d", "2", "SW1 1AA", "2002", "T")]
+    sales = spark.createDataFrame(rows, "transaction_id string, paon string, postcode string, date_of_transfer string, property_type string")
+    found = models.typed_addresses(sales.selectExpr("*", "'' AS saon", "'HIGH ST' AS street", "'' AS locality")).collect()
+    assert sorted((r["paon"], r["property_type"], r["n_sales"], r["latest"]["t"]) for r in found) == [
+        ("1", "F", 2, "b"), ("1", "T", 1, "c"), ("2", "T", 1, "d")]
+
+
+def test_predicted_types_beat_the_commonest_of_the_place(spark):
+    found = dict(map(tuple, models.property_type_from_address_job(spark, sf_dir("sf0.001")).collect()))
+    _, rows = duck(sf_dir("sf0.001"), TYPE_BASELINE)
+    assert len(found) == len(rows)
+    assert sum(found[t] == own for t, own, _ in rows) >= sum(own == plain for _, own, plain in rows)
+
+
 def test_anomaly_scores_equal_exact_medians(spark):
     """In groups as small as these the quantile sketches are exact."""
     key = "paon, saon, street, locality, outcode"
